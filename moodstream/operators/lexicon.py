@@ -38,21 +38,77 @@ def load_modifiers(raw: DataFrame) -> DataFrame:
                .groupBy("word").agg(F.min("kind").alias("kind")))
 
 
-def small_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_MAP_ENTRIES) -> dict | None:
-    """The table as a Python dict when it has at most ``max_entries`` rows, else None.
+def bucket_count(entries: int, per_bucket: int = 4) -> int:
+    """A power of two giving about ``per_bucket`` entries per bucket."""
+    n = 1
+    while n * per_bucket < entries:
+        n *= 2
+    return n
 
-    At most ``max_entries + 1`` rows ever reach the driver.
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """1-based bucket of a key under Spark's Murmur3 ``hash``, identical on every executor."""
+    return F.pmod(F.hash(key), F.lit(buckets)) + F.lit(1)
+
+
+class HashedLookup:
+    """A constant string-keyed lookup that costs O(1) per probe inside the JVM.
+
+    Spark scans map keys linearly, so a word list of thousands of entries is
+    split by hash into small maps held in one constant array: a probe hashes
+    the key, picks its map by index and scans only a handful of keys. Bucket
+    numbers are computed by Spark itself over the (size-checked) table.
     """
-    rows = df.select(key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    return {r[0]: r[1] for r in rows}
-
-
-def map_literal(entries: dict, value_type: str) -> Column:
-    """A constant MAP column built from a bounded dict."""
-    keys = sorted(entries)
-    if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(entries[k]).cast(value_type) for k in keys]))
+
+    def __init__(self, df: DataFrame, key: str, value: Column, value_type: str,
+                 max_entries: int = MAX_MAP_ENTRIES, per_bucket: int = 4):
+        count = df.limit(max_entries + 1).count()
+        if count > max_entries:
+            raise ValueError(f"lookup table has more than {max_entries} entries")
+        self.buckets = bucket_count(count, per_bucket)
+        rows = (df.select(F.col(key).alias("k"), value.alias("v"), bucket_of(F.col(key), self.buckets).alias("b"))
+                  .collect())
+        grouped: dict[int, dict] = {}
+        for r in rows:
+            grouped.setdefault(r["b"], {})[r["k"]] = r["v"]
+        self.value_type = value_type
+        self.entries = {r["k"]: r["v"] for r in rows}
+        maps = []
+        for b in range(1, self.buckets + 1):
+            part = grouped.get(b, {})
+            pairs = ", ".join(f"{sql_string(k)}, {sql_value(part[k], value_type)}" for k in sorted(part))
+            maps.append(f"map({pairs})" if pairs else f"cast(map() as map<string,{value_type}>)")
+        # One SQL expression, parsed once in the JVM and folded to a constant.
+        self.column = F.expr("array(" + ", ".join(maps) + ")")
+
+    def get(self, key: Column) -> Column:
+        """The value for ``key``, or null."""
+        return F.try_element_at(F.element_at(self.column, bucket_of(key, self.buckets)), key)
+
+    def contains(self, key: Column) -> Column:
+        return F.map_contains_key(F.element_at(self.column, bucket_of(key, self.buckets)), key)
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal; characters outside printable ASCII as \\u escapes."""
+    out = []
+    for ch in value:
+        code = ord(ch)
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif 32 <= code < 127:
+            out.append(ch)
+        elif code > 0xFFFF:
+            code -= 0x10000
+            out.append(f"\\u{0xD800 + (code >> 10):04x}\\u{0xDC00 + (code & 0x3FF):04x}")
+        else:
+            out.append(f"\\u{code:04x}")
+    return "'" + "".join(out) + "'"
+
+
+def sql_value(value, value_type: str) -> str:
+    if value is None:
+        return f"cast(null as {value_type})"
+    if value_type == "string":
+        return sql_string(value)
+    return f"cast('{value!r}' as {value_type})"

@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import EDGE_PUNCTUATION, WHITE_SPACE_RUN, py_tokens
-from moodstream.operators.lexicon import (MAX_MAP_ENTRIES, load_lexicon, load_modifiers, map_literal,
-                                          small_map)
+from moodstream.operators.lexicon import MAX_MAP_ENTRIES, HashedLookup, load_lexicon, load_modifiers
 
 
 @dataclass(frozen=True)
@@ -68,18 +67,18 @@ def is_upper_token(tok: Column) -> Column:
     return (F.upper(tok) == tok) & (F.lower(tok) != tok)
 
 
-def modifier_kind(low: Column, modifiers: Column) -> Column:
+def modifier_kind(low: Column, modifiers: HashedLookup) -> Column:
     """Kind of a lower-cased token: a listed modifier, or a negator ending in n't."""
-    return F.coalesce(F.try_element_at(modifiers, low), F.when(low.endswith("n't"), F.lit("negator")))
+    return F.coalesce(modifiers.get(low), F.when(low.endswith("n't"), F.lit("negator")))
 
 
-def token_items(tokens: Column, lexicon: Column, modifiers: Column) -> Column:
+def token_items(tokens: Column, lexicon: HashedLookup, modifiers: HashedLookup) -> Column:
     """Per token: modifier kind ``k``, base valence ``v`` (0 for modifiers and
     unknown words) and whether it is upper case ``u``."""
     def item(tok: Column) -> Column:
         low = F.lower(tok)
         kind = modifier_kind(low, modifiers)
-        base = F.when(kind.isNull(), F.coalesce(F.try_element_at(lexicon, low), F.lit(0.0))).otherwise(F.lit(0.0))
+        base = F.when(kind.isNull(), F.coalesce(lexicon.get(low), F.lit(0.0))).otherwise(F.lit(0.0))
         return F.struct(kind.alias("k"), base.alias("v"), is_upper_token(tok).alias("u"))
     return F.transform(tokens, item)
 
@@ -137,9 +136,9 @@ def finish_score(raw_sum: Column, text: Column, rules: ValenceRules = DEFAULT_RU
     return F.when(text.isNull(), F.lit(0.0)).otherwise(F.coalesce(score, F.lit(0.0)))
 
 
-def sentiment_column(text: Column, lexicon: Column, modifiers: Column,
+def sentiment_column(text: Column, lexicon: HashedLookup, modifiers: HashedLookup,
                      rules: ValenceRules = DEFAULT_RULES) -> Column:
-    """The score as one column expression (constant lexicon and modifier maps)."""
+    """The score as one column expression (constant lexicon and modifier lookups)."""
     return finish_score(sum_items(token_items(token_array(text), lexicon, modifiers), rules), text, rules)
 
 
@@ -157,23 +156,44 @@ class Scorer:
         self.rules = rules
         self.lexicon = load_lexicon(lexicon_raw)
         self.modifiers = load_modifiers(modifiers_raw)
-        mods = small_map(self.modifiers, "word", "kind", MAX_MAP_ENTRIES)
-        if mods is None:
-            raise ValueError("modifier list is too large to ship with the plan")
-        self.modifier_dict = mods
-        self.modifier_map = map_literal(mods, "string")
-        self.lexicon_dict = small_map(self.lexicon, "token", "valence", max_map_entries)
-        self.lexicon_map = None if self.lexicon_dict is None else map_literal(self.lexicon_dict, "double")
+        self.modifier_lookup = HashedLookup(self.modifiers, "word", F.col("kind"), "string")
+        self.modifier_dict = self.modifier_lookup.entries
+        try:
+            self.lexicon_lookup = HashedLookup(self.lexicon, "token", F.col("valence"), "double",
+                                               max_entries=max_map_entries)
+            self.lexicon_dict = self.lexicon_lookup.entries
+        except ValueError:
+            self.lexicon_lookup = None
+            self.lexicon_dict = None
+
+    @property
+    def lexicon_in_plan(self) -> bool:
+        return self.lexicon_lookup is not None
 
     def column(self, text: Column) -> Column:
-        if self.lexicon_map is None:
-            raise ValueError("lexicon too large for a constant map; use score()")
-        return sentiment_column(text, self.lexicon_map, self.modifier_map, self.rules)
+        if self.lexicon_lookup is None:
+            raise ValueError("lexicon too large to ship with the plan; use score()")
+        return sentiment_column(text, self.lexicon_lookup, self.modifier_lookup, self.rules)
+
+    def is_lexicon_word(self, low: Column) -> Column:
+        if self.lexicon_lookup is None:
+            raise ValueError("lexicon too large to ship with the plan")
+        return self.lexicon_lookup.contains(low)
+
+    def valence_of(self, low: Column) -> Column:
+        return self.lexicon_lookup.get(low)
 
     def score(self, df: DataFrame, text: str = "text", out: str = "sentiment_score") -> DataFrame:
         """Adds the score column. No shuffle unless the lexicon must be joined."""
-        if self.lexicon_map is not None:
-            return df.withColumn(out, self.column(F.col(text)))
+        if self.lexicon_lookup is not None:
+            # Three projections: per-token items, their rule-adjusted sum, the
+            # final score. Each is referenced several times by the next, so
+            # the optimizer keeps them apart and evaluates each once per row.
+            items = token_items(token_array(F.col(text)), self.lexicon_lookup, self.modifier_lookup)
+            return (df.withColumn("_items", items)
+                      .withColumn("_sum", sum_items(F.col("_items"), self.rules))
+                      .withColumn(out, finish_score(F.col("_sum"), F.col(text), self.rules))
+                      .drop("_items", "_sum"))
         return self._score_by_join(df, text, out)
 
     def _score_by_join(self, df: DataFrame, text: str, out: str) -> DataFrame:
@@ -185,7 +205,7 @@ class Scorer:
         toks = toks.withColumn("low", F.lower("tok"))
         lex = self.lexicon.select(F.col("token").alias("low"), F.col("valence").alias("lex_v"))
         joined = toks.join(lex, "low", "left")
-        kind = modifier_kind(F.col("low"), self.modifier_map)
+        kind = modifier_kind(F.col("low"), self.modifier_lookup)
         item = F.struct(F.col("pos"), kind.alias("k"),
                         F.when(kind.isNull(), F.coalesce(F.col("lex_v"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("v"),
                         is_upper_token(F.col("tok")).alias("u"))

@@ -1 +1,2 @@
-"""plans"""
+"""Jobs and reports: each is a DataFrame function plus a ``*_job(spark, tables_dir)``
+entry point that reads the tables it needs from a folder."""
