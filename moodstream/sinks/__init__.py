@@ -1 +1 @@
-"""sinks"""
+"""Sinks: the results table and its upkeep, quarantine tables, topics."""

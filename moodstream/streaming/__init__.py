@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: the scoring stream and live monitors."""
