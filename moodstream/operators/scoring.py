@@ -154,6 +154,7 @@ class Scorer:
     def __init__(self, lexicon_raw: DataFrame, modifiers_raw: DataFrame,
                  rules: ValenceRules = DEFAULT_RULES, max_map_entries: int = MAX_MAP_ENTRIES):
         self.rules = rules
+        self._built: dict[str, tuple] = {}
         self.lexicon = load_lexicon(lexicon_raw)
         self.modifiers = load_modifiers(modifiers_raw)
         self.modifier_lookup = HashedLookup(self.modifiers, "word", F.col("kind"), "string")
@@ -189,13 +190,23 @@ class Scorer:
             # Three projections: per-token items, their rule-adjusted sum, the
             # final score. Each is referenced several times by the next, so
             # the optimizer keeps them apart and evaluates each once per row.
-            items = token_items(token_array(F.col(text)), self.lexicon_lookup, self.modifier_lookup)
+            items, total, score = self._expressions(text)
             return (df.withColumn("_items", items)
-                      .withColumn("_sum", sum_items(F.col("_items"), self.rules))
-                      .withColumn(out, finish_score(F.col("_sum"), F.col(text), self.rules))
+                      .withColumn("_sum", total)
+                      .withColumn(out, score)
                       .drop("_items", "_sum"))
         return self._score_by_join(df, text, out)
 
+    def _expressions(self, text: str) -> tuple[Column, Column, Column]:
+        """The three scoring expressions for a text column (built once, reused)."""
+        cached = self._built.get(text)
+        if cached is None:
+            cached = (token_items(token_array(F.col(text)), self.lexicon_lookup, self.modifier_lookup),
+                      sum_items(F.col("_items"), self.rules),
+                      finish_score(F.col("_sum"), F.col(text), self.rules))
+            self._built[text] = cached
+        return cached
+
     def _score_by_join(self, df: DataFrame, text: str, out: str) -> DataFrame:
         # Distinct texts are exploded to tokens, joined to the lexicon on the
         # lower-cased token and regrouped per text (a group holds one text's

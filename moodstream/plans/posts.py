@@ -30,5 +30,26 @@ def as_results(scored: DataFrame, processed_at: Column) -> DataFrame:
                   .select(*RESULT_COLUMNS))
 
 
+_SCORERS: dict[tuple, Scorer] = {}
+
+
+def table_fingerprint(df: DataFrame) -> tuple:
+    """Row count and an order-independent hash of a small table's rows."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns) % F.lit(1 << 40))).first()
+    return tuple(row)
+
+
 def scorer_for(tables: Tables) -> Scorer:
-    return Scorer(tables.lexicon(), tables.modifiers())
+    """The scorer for a folder's lexicon and modifier tables.
+
+    Kept per session and reused while both tables have the same content (one
+    small aggregate checks that), so a chain of jobs loads the word list once.
+    """
+    lexicon, modifiers = tables.lexicon(), tables.modifiers()
+    key = (id(tables.spark), tables.path("lexicon"), tables.path("modifiers"),
+           table_fingerprint(lexicon), table_fingerprint(modifiers))
+    scorer = _SCORERS.get(key)
+    if scorer is None:
+        scorer = Scorer(lexicon, modifiers)
+        _SCORERS[key] = scorer
+    return scorer
