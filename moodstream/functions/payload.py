@@ -40,7 +40,8 @@ def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool =
     text = decode_payload(F.col(value))
     parsed = F.from_json(text, _POST_WITH_TIME, JSON_OPTIONS)
     out = df.withColumn("_post", parsed)
-    cols = [F.col(f"_post.{c}").alias(c) for c in POST_FIELDS] + [F.col("_post.timestamp").alias("timestamp")]
+    cols = ([compact_json_text(F.col(f"_post.{c}")).alias(c) for c in POST_FIELDS]
+            + [F.col("_post.timestamp").alias("timestamp")])
     if with_time_fields:
         raw_time = F.from_json(text, _TIME_AS_TEXT, JSON_OPTIONS)
         cols += [F.col("_post.created_at").alias("_created_at"),
@@ -49,6 +50,23 @@ def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool =
     return out.select(*existing, *cols)
 
 
+# A UTF-16 surrogate pair written as two JSON escapes, e.g. \uD83D\uDE00.
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def compact_json_text(value: Column) -> Column:
+    """Text of a field read as a string: unchanged for JSON strings; for an
+    array or object (kept as compact JSON) characters outside the Basic
+    Multilingual Plane are written as themselves rather than as escape pairs."""
+    nested = value.startswith("[") | value.startswith("{")
+    has_pair = value.rlike(_SURROGATE_PAIR)
+    parts = F.split(value, _SURROGATE_PAIR)
+    pairs = F.transform(F.regexp_extract_all(value, F.lit(_SURROGATE_PAIR), 0),
+                        lambda m: F.decode(F.unhex(F.regexp_replace(m, r"\\u", "")), "UTF-16BE"))
+    joined = F.array_join(F.zip_with(parts, pairs, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(nested & has_pair, joined).otherwise(value)
+
+
 def _in_range(ms: Column) -> Column:
     return F.when((ms >= F.lit(MIN_EVENT_MS)) & (ms < F.lit(MAX_EVENT_MS)), ms)
 
