@@ -33,3 +33,16 @@ def utc_hour(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+
+
+def stamp_processed_at(df, clock: Column | None = None):
+    """Adds ``processed_at``: the injected ``clock`` column, or the query's
+    current time (one value per query, and per micro-batch on streams)."""
+    return df.withColumn("processed_at", clock if clock is not None else F.current_timestamp())
+
+
+def filter_day(df, day=None, column: str = "event_date"):
+    """Rows whose event date is ``day`` (today, UTC, when None). On a table
+    partitioned by the column only that day's files are read."""
+    target = F.lit(day) if day is not None else F.current_date()
+    return df.where(F.col(column) == target)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.labels import count_label, label_sentiment
-from moodstream.functions.timing import MICROS_PER_SECOND, floor_to, lag_seconds, utc_date, utc_hour
+from moodstream.functions.timing import (MICROS_PER_SECOND, filter_day, floor_to, lag_seconds, utc_date,
+                                        utc_hour)
 from moodstream.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2026, 12, 15)
@@ -102,7 +103,7 @@ def daily_summary(results: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     The filter is on the partition column, so only that day's files are read.
     """
     score = F.col("sentiment_score")
-    return (results.where(F.col("event_date") == F.lit(day))
+    return (filter_day(results, day)
                    .agg(F.count(F.lit(1)).alias("total_records"), F.count_if(score > 0).alias("positive"),
                         F.count_if(score < 0).alias("negative"), F.max("processed_at").alias("last_processed"))
                    .select(F.lit(day).alias("day"), "*"))

@@ -174,3 +174,16 @@ def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, days: int
                       f"(event_date = DATE'{day}', {BATCH_COLUMN} = '{batch}')")
             dropped.add(day)
     return sorted(dropped)
+
+
+def write_warehouse(stream: DataFrame, fmt: str, options: dict, checkpoint: str,
+                    trigger: str = "15 seconds", available_now: bool = False):
+    """Append each micro-batch to an external warehouse table through its
+    connector (for example a BigQuery connector with ``table`` and a staging
+    bucket). Exactly-once depends on the connector; the checkpoint keeps the
+    stream position."""
+    writer = stream.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

@@ -11,11 +11,15 @@ RECORD_KEY = ["msg_partition", "msg_offset"]
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
-               fail_on_loss: bool = False, max_offsets_per_trigger: int | None = None) -> DataFrame:
+               fail_on_loss: bool = False, max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Subscribe to one topic as a stream, named like the archive's columns.
 
     A fresh query starts at ``starting`` ("latest" skips the backlog); lost
-    offsets do not stop it unless ``fail_on_loss``. Needs the Kafka connector.
+    offsets do not stop it unless ``fail_on_loss``. ``max_offsets_per_trigger``
+    bounds a micro-batch. Keyed records cluster by user, so one topic partition
+    can hold far more than the others; ``min_partitions`` splits large topic
+    partitions over several tasks. Needs the Kafka connector.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -24,6 +28,8 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "l
               .option("failOnDataLoss", str(fail_on_loss).lower()))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return kafka_records(reader.load())
 
 

@@ -51,8 +51,10 @@ def dedupe_deliveries(records: DataFrame, memory: str = "1 hour", memory_us: int
     """
     ship_with_udfs("moodstream.streaming.dedupe")
     posts = posts_from_records(records).select(*DELIVERY_COLUMNS).withWatermark("msg_ts", delay)
-    keyed = posts.where(F.col("id").isNotNull())
-    kept = keyed.groupBy("id").applyInPandasWithState(
+    # A delivery without an id is keyed by its own record, so it is its own
+    # first delivery; no filter on the parsed id (which would repeat the parse).
+    key = F.coalesce(F.concat(F.lit("i:"), F.col("id")),
+                     F.concat_ws(":", F.lit("r"), F.col("msg_partition"), F.col("msg_offset")))
+    return posts.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
         _keep_first_deliveries(memory_us), DELIVERY_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
-    return kept.unionByName(posts.where(F.col("id").isNull()))
