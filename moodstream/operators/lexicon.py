@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,11 @@ class HashedLookup:
             grouped.setdefault(r["b"], {})[r["k"]] = r["v"]
         self.value_type = value_type
         self.entries = {r["k"]: r["v"] for r in rows}
-        maps = []
-        for b in range(1, self.buckets + 1):
-            part = grouped.get(b, {})
-            pairs = ", ".join(f"{sql_string(k)}, {sql_value(part[k], value_type)}" for k in sorted(part))
-            maps.append(f"map({pairs})" if pairs else f"cast(map() as map<string,{value_type}>)")
-        # One SQL expression, parsed once in the JVM and folded to a constant.
-        self.column = F.expr("array(" + ", ".join(maps) + ")")
+        maps = [grouped.get(b, {}) for b in range(1, self.buckets + 1)]
+        # One JSON string literal: parsed once by the optimizer (constant
+        # folding) into the array of maps, so analysing a plan that uses the
+        # lookup stays cheap however many entries it holds.
+        self.column = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{value_type}>>")
 
     def get(self, key: Column) -> Column:
         """The value for ``key``, or null."""
@@ -88,27 +88,3 @@ class HashedLookup:
     def contains(self, key: Column) -> Column:
         return F.map_contains_key(F.element_at(self.column, bucket_of(key, self.buckets)), key)
 
-
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal; characters outside printable ASCII as \\u escapes."""
-    out = []
-    for ch in value:
-        code = ord(ch)
-        if ch in "\\'":
-            out.append("\\" + ch)
-        elif 32 <= code < 127:
-            out.append(ch)
-        elif code > 0xFFFF:
-            code -= 0x10000
-            out.append(f"\\u{0xD800 + (code >> 10):04x}\\u{0xDC00 + (code & 0x3FF):04x}")
-        else:
-            out.append(f"\\u{code:04x}")
-    return "'" + "".join(out) + "'"
-
-
-def sql_value(value, value_type: str) -> str:
-    if value is None:
-        return f"cast(null as {value_type})"
-    if value_type == "string":
-        return sql_string(value)
-    return f"cast('{value!r}' as {value_type})"

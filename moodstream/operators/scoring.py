@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.text import EDGE_PUNCTUATION, WHITE_SPACE_RUN, py_tokens
+from moodstream.functions.text import ASCII_PUNCTUATION, WHITE_SPACE_RUN, py_tokens
 from moodstream.operators.lexicon import MAX_MAP_ENTRIES, HashedLookup, load_lexicon, load_modifiers
 
 
@@ -57,14 +57,15 @@ def token_array(text: Column) -> Column:
     """Split on Unicode white space, strip outer ASCII punctuation unless fewer
     than two characters would remain, and drop tokens of one code point."""
     def clean(tok: Column) -> Column:
-        stripped = F.regexp_replace(tok, EDGE_PUNCTUATION, "")
+        stripped = F.btrim(tok, F.lit(ASCII_PUNCTUATION))
         return F.when(F.char_length(stripped) >= 2, stripped).otherwise(tok)
     return F.filter(F.transform(F.split(text, WHITE_SPACE_RUN), clean), lambda t: F.char_length(t) >= 2)
 
 
-def is_upper_token(tok: Column) -> Column:
+def is_upper_token(tok: Column, low: Column | None = None) -> Column:
     """At least one capital and no lower-case letter."""
-    return (F.upper(tok) == tok) & (F.lower(tok) != tok)
+    low = F.lower(tok) if low is None else low
+    return (F.upper(tok) == tok) & (low != tok)
 
 
 def modifier_kind(low: Column, modifiers: HashedLookup) -> Column:
@@ -79,7 +80,7 @@ def token_items(tokens: Column, lexicon: HashedLookup, modifiers: HashedLookup)
         low = F.lower(tok)
         kind = modifier_kind(low, modifiers)
         base = F.when(kind.isNull(), F.coalesce(lexicon.get(low), F.lit(0.0))).otherwise(F.lit(0.0))
-        return F.struct(kind.alias("k"), base.alias("v"), is_upper_token(tok).alias("u"))
+        return F.struct(kind.alias("k"), base.alias("v"), is_upper_token(tok, low).alias("u"))
     return F.transform(tokens, item)
 
 
@@ -96,9 +97,8 @@ def sum_items(items: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
     def step(acc: Column, x: Column) -> Column:
         caps = F.when(acc["cd"] & x["u"], F.lit(rules.caps_boost)).otherwise(F.lit(0.0))
         v = x["v"] + F.signum(x["v"]) * caps
-        v = F.aggregate(
-            F.array(*[F.struct(acc[f"k{d + 1}"].alias("k"), F.lit(scales[d]).alias("sc")) for d in range(3)]),
-            v, lambda w, m: _modify(w, m, rules))
+        for d in range(3):
+            v = _modify(v, acc[f"k{d + 1}"], scales[d], rules)
         position = acc["i"] + 1
         weight = (F.when(acc["c"] == 0, F.lit(1.0))
                    .when(position < acc["c"], F.lit(rules.before_contrast))
@@ -110,13 +110,12 @@ def sum_items(items: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
     return F.aggregate(items, zero, step, lambda acc: acc["s"])
 
 
-def _modify(v: Column, m: Column, rules: ValenceRules) -> Column:
+def _modify(v: Column, kind: Column, scale: float, rules: ValenceRules) -> Column:
     # v * mult + sign(v) * add: a degree word moves v in its own direction,
     # a negator multiplies it; zero stays zero.
-    kind = m["k"]
     mult = F.when(kind == "negator", F.lit(rules.negation)).otherwise(F.lit(1.0))
-    add = (F.when(kind == "up", F.lit(rules.degree_step) * m["sc"])
-            .when(kind == "down", F.lit(-rules.degree_step) * m["sc"])
+    add = (F.when(kind == "up", F.lit(rules.degree_step * scale))
+            .when(kind == "down", F.lit(-rules.degree_step * scale))
             .otherwise(F.lit(0.0)))
     return v * mult + F.signum(v) * add
 
