@@ -174,8 +174,28 @@ def user_daily_features(results: DataFrame, threshold: float = 0.05) -> DataFram
         F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
 
 
+FEATURES_DDL = ("user STRING, posts BIGINT, mean_score DOUBLE, positive BIGINT, negative BIGINT, "
+                "first_event TIMESTAMP, last_event TIMESTAMP, event_date DATE")
+
+
+def write_user_daily_features(features: DataFrame, table: str) -> None:
+    """Keep the features as a table partitioned by event_date (rows sorted by
+    user); recomputed days replace their partitions, other days stay."""
+    spark = features.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({FEATURES_DDL}) USING parquet PARTITIONED BY (event_date)")
+    cols = [c.split(" ")[0] for c in FEATURES_DDL.split(", ")]
+    out = features.select(*cols).hint("rebalance", "event_date").sortWithinPartitions("event_date", "user")
+    from moodstream.sinks.results import overwrite_mode
+    with overwrite_mode(spark, "dynamic"):
+        out.write.mode("overwrite").insertInto(table)
+
+
 def user_daily_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_daily_features(_results(spark, tables_dir))
+    from moodstream.session import fresh_name
+    table = fresh_name("user_daily_features")
+    write_user_daily_features(user_daily_features(_results(spark, tables_dir)), table)
+    return spark.table(table).select("user", "event_date", "posts", "mean_score", "positive", "negative",
+                                     "first_event", "last_event")
 
 
 # --------------------------------------------------------------------- lag --
