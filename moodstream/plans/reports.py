@@ -83,6 +83,24 @@ def polarity_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polarity_by_platform(_results(spark, tables_dir))
 
 
+def normalised_platform(platform: Column) -> Column:
+    """Platform with Unicode white space trimmed and lower-cased; empty becomes null."""
+    from moodstream.functions.text import TRIM_WHITE_SPACE
+    cleaned = F.lower(F.regexp_replace(platform, TRIM_WHITE_SPACE, ""))
+    return F.when(F.length(cleaned) > 0, cleaned)
+
+
+def polarity_by_normalised_platform(results: DataFrame) -> DataFrame:
+    """Posts and mean score per platform after trimming and lower-casing, so
+    ' ios' and 'IOS' count as 'ios'; null and empty platforms form one group."""
+    return (results.groupBy(normalised_platform(F.col("platform")).alias("platform"))
+                   .agg(F.count(F.lit(1)).alias("posts"), F.avg("sentiment_score").alias("mean_score")))
+
+
+def polarity_by_normalised_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return polarity_by_normalised_platform(_results(spark, tables_dir))
+
+
 def polarity_by_user(results: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Posts, mean score and label counts per user."""
     score = F.col("sentiment_score")

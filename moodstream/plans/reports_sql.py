@@ -36,6 +36,12 @@ POLARITY_BY_PLATFORM_SQL = """
 SELECT platform, count(*) AS posts, avg(sentiment_score) AS mean_score FROM sentiment_results GROUP BY platform
 """
 
+POLARITY_BY_NORMALISED_PLATFORM_SQL = r"""
+SELECT nullif(lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')), '') AS platform, count(*) AS posts,
+       avg(sentiment_score) AS mean_score
+FROM sentiment_results GROUP BY 1
+"""
+
 POLARITY_BY_USER_SQL = """
 SELECT "user", count(*) AS posts, avg(sentiment_score) AS mean_score,
        count(*) FILTER (WHERE sentiment_score > 0.05) AS positive,
@@ -225,6 +231,7 @@ ORACLE_SQL = {
     "polarity_gauge": POLARITY_GAUGE_SQL,
     "polarity_by_platform": POLARITY_BY_PLATFORM_SQL,
     "polarity_by_user": POLARITY_BY_USER_SQL,
+    "polarity_by_normalised_platform": POLARITY_BY_NORMALISED_PLATFORM_SQL,
     "latency_slo": LATENCY_SLO_SQL,
     "throughput": THROUGHPUT_SQL,
     "freshness": FRESHNESS_SQL,

@@ -75,7 +75,7 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
                  audit: str | None = None,
                  on_batch: Callable[[Callable, DataFrame, int], None] | None = None,
                  dedupe_on: list[str] | None = None, watermark: tuple[str, str] | None = None,
-                 value: str = "value") -> StreamingQuery:
+                 value: str = "value", spread_partitions: int | None = None) -> StreamingQuery:
     """Start the scoring stream from ``records`` into the results ``table``.
 
     ``checkpoint`` holds the stream position (one per sink). ``trigger`` is
@@ -83,8 +83,13 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
     stops (backfills and tests). ``dedupe_on`` with ``watermark`` drops
     redelivered messages (state kept for the watermark's delay).
     ``on_batch(writer, batch, batch_id)`` may wrap each batch write.
+    Scoring is CPU-bound, so a micro-batch needs enough input partitions:
+    prefer a splitting source (Kafka ``minPartitions``); ``spread_partitions``
+    instead redistributes each batch round-robin before scoring.
     """
     source = records
+    if spread_partitions:
+        source = source.repartition(spread_partitions)
     if watermark is not None:
         source = source.withWatermark(*watermark)
     if dedupe_on:
