@@ -99,3 +99,19 @@ def subscription_problem(data: bytes | None):
     if not isinstance(doc.get("lang"), str):
         return "lang"
     return None
+
+
+def feed_line(value: bytes | None):
+    """(label, score, user, preview, line) of one scored-topic message."""
+    doc = load_object(value) or {}
+    raw = doc.get("sentiment_score")
+    ok = isinstance(raw, (int, float)) and not isinstance(raw, bool) and not math.isnan(raw)
+    score = float(raw) if ok else 0.0
+    user = as_text(doc.get("user"))
+    user = "unknown" if user is None else user
+    text = as_text(doc.get("text"))
+    text = "" if text is None else text
+    label = "positive" if score > 0.05 else "negative" if score < -0.05 else "neutral"
+    preview = text if len(text) <= 50 else text[:50] + "..."
+    line = f"{label:<8} | Score: {score:7.4f} | User: {user:<15} | {preview}"
+    return label, score, user, preview, line
