@@ -8,7 +8,7 @@ import pytest
 from moodstream.functions.text import py_trim
 from moodstream.operators.scoring import DEFAULT_RULES, py_raw_sum
 from moodstream.plans import ingest
-from tests import reference_parsing as ref
+from tests import python_rules as ref
 
 
 def python_lexicon(tables_dir):
