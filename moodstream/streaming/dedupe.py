@@ -13,8 +13,13 @@ from moodstream.plans.posts import posts_from_records
 from moodstream.session import ship_with_udfs
 
 DELIVERY_COLUMNS = ["msg_partition", "msg_offset", "id", "msg_ts"]
-DELIVERY_SCHEMA = "msg_partition INT, msg_offset BIGINT, id STRING, msg_ts TIMESTAMP"
+# Broker time travels to and from the Python state function as epoch
+# microseconds, so no time zone is involved.
+STATE_IO_COLUMNS = ["msg_partition", "msg_offset", "id", "ts_us"]
+DELIVERY_SCHEMA = "msg_partition INT, msg_offset BIGINT, id STRING, ts_us BIGINT"
 STATE_SCHEMA = "last_ts_us LONG"
+ID_PREFIX = "i:"
+NO_ID_PREFIX = "r:"
 HOUR_US = 3_600_000_000
 
 
@@ -24,8 +29,12 @@ def _keep_first_deliveries(memory_us: int):
             state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"], kind="mergesort")
-        ts_us = rows["msg_ts"].astype("datetime64[us]").astype("int64").to_numpy()
+        if str(key[0]).startswith(NO_ID_PREFIX):
+            # Deliveries without an id always pass (archived copies included).
+            yield rows[STATE_IO_COLUMNS]
+            return
+        rows = rows.sort_values(["ts_us", "msg_partition", "msg_offset"], kind="mergesort")
+        ts_us = rows["ts_us"].astype("int64").to_numpy()
         last = state.get[0] if state.exists else None
         keep = []
         for t in ts_us:
@@ -35,7 +44,7 @@ def _keep_first_deliveries(memory_us: int):
         state.setTimeoutTimestamp(last // 1000 + memory_us // 1000)
         out = rows[keep]
         if len(out):
-            yield out[DELIVERY_COLUMNS]
+            yield out[STATE_IO_COLUMNS]
     return step
 
 
@@ -51,10 +60,12 @@ def dedupe_deliveries(records: DataFrame, memory: str = "1 hour", memory_us: int
     """
     ship_with_udfs("moodstream.streaming.dedupe")
     posts = posts_from_records(records).select(*DELIVERY_COLUMNS).withWatermark("msg_ts", delay)
-    # A delivery without an id is keyed by its own record, so it is its own
-    # first delivery; no filter on the parsed id (which would repeat the parse).
-    key = F.coalesce(F.concat(F.lit("i:"), F.col("id")),
-                     F.concat_ws(":", F.lit("r"), F.col("msg_partition"), F.col("msg_offset")))
-    return posts.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
-        _keep_first_deliveries(memory_us), DELIVERY_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    # A delivery without an id is keyed by its own record and always passed
+    # through; no filter on the parsed id (which would repeat the parse).
+    key = F.coalesce(F.concat(F.lit(ID_PREFIX), F.col("id")),
+                     F.concat(F.lit(NO_ID_PREFIX), F.concat_ws(":", F.col("msg_partition"), F.col("msg_offset"))))
+    kept = (posts.withColumn("_key", key).withColumn("ts_us", F.unix_micros("msg_ts"))
+                 .groupBy("_key").applyInPandasWithState(
+                     _keep_first_deliveries(memory_us), DELIVERY_SCHEMA, STATE_SCHEMA, "append",
+                     GroupStateTimeout.EventTimeTimeout))
+    return kept.select("msg_partition", "msg_offset", "id", F.timestamp_micros("ts_us").alias("msg_ts"))
