@@ -19,6 +19,7 @@ RESULTS_SCHEMA = ("id string, user string, text string, platform string, timesta
 
 
 def _results(spark, rows):
+    """Results rows made up for the test."""
     return spark.createDataFrame(rows, RESULTS_SCHEMA)
 
 

@@ -11,7 +11,7 @@ from moodstream.operators.scoring import DEFAULT_RULES, Scorer, py_raw_sum
 LEXICON = [("love", 3.2), ("amazing", 2.8), (":)", 2.0), ("good", 1.9), ("meh", -0.1), ("bad", -2.5)]
 MODIFIERS = [("very", "up"), ("slightly", "down"), ("not", "negator"), ("never", "negator"), ("but", "contrast")]
 
-# Worked by hand from the valence rules.
+# Texts made up for the test; scores worked by hand from the valence rules.
 GOLDEN = [
     ("We love it", 0.6369), ("The food is good", 0.4404), ("The food is bad", -0.5423),
     ("The food is very good", 0.4927), ("The food is not good", -0.3412), ("The food is GOOD", 0.5622),
