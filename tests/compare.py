@@ -13,7 +13,7 @@ TABLES = ["sentiment_results", "pubsub_messages", "scored_feed", "raw_messages",
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get('DUCKDB_TZ', 'UTC')}'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
