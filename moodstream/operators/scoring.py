@@ -147,11 +147,16 @@ class Scorer:
     ``lexicon_raw`` and ``modifiers_raw`` are the raw tables; they are
     normalised with :func:`load_lexicon` and :func:`load_modifiers`. The
     normalised lexicon is shipped as a constant map when it has at most
-    ``max_map_entries`` tokens; otherwise scoring joins it.
+    ``max_map_entries`` tokens; otherwise scoring joins it. ``engine``
+    chooses the JVM column expression (default) or the vectorised Python UDF.
     """
 
     def __init__(self, lexicon_raw: DataFrame, modifiers_raw: DataFrame,
-                 rules: ValenceRules = DEFAULT_RULES, max_map_entries: int = MAX_MAP_ENTRIES):
+                 rules: ValenceRules = DEFAULT_RULES, max_map_entries: int = MAX_MAP_ENTRIES,
+                 engine: str = "jvm"):
+        if engine not in ("jvm", "python"):
+            raise ValueError("engine is 'jvm' or 'python'")
+        self.engine = engine
         self.rules = rules
         self._built: dict[str, tuple] = {}
         self.lexicon = load_lexicon(lexicon_raw)
@@ -184,7 +189,13 @@ class Scorer:
         return self.lexicon_lookup.get(low)
 
     def score(self, df: DataFrame, text: str = "text", out: str = "sentiment_score") -> DataFrame:
-        """Adds the score column. No shuffle unless the lexicon must be joined."""
+        """Adds the score column. No shuffle unless the lexicon must be joined.
+
+        With ``engine="python"`` the vectorised UDF computes the same score
+        (it needs pandas and pyarrow on the executors).
+        """
+        if self.engine == "python" and self.lexicon_dict is not None:
+            return df.withColumn(out, self.udf_column(F.col(text)))
         if self.lexicon_lookup is not None:
             # Three projections: per-token items, their rule-adjusted sum, the
             # final score. Each is referenced several times by the next, so

@@ -86,3 +86,12 @@ def test_jvm_equals_udf_and_range(spark, scorer, texts):
             assert score == 0.0
         else:
             assert math.copysign(1, score) == math.copysign(1, s) or score == 0.0
+
+
+def test_python_engine_gives_the_same_scores(spark):
+    lex = spark.createDataFrame(LEXICON, "token string, valence double")
+    mods = spark.createDataFrame(MODIFIERS, "word string, kind string")
+    python = Scorer(lex, mods, engine="python")
+    got = _scores(spark, python, [t for t, _ in GOLDEN])
+    for (text, want), score in zip(GOLDEN, got):
+        assert score == pytest.approx(want, abs=1e-9), text
