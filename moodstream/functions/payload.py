@@ -37,15 +37,16 @@ def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool =
     a JSON number or null. With ``with_time_fields`` the helper columns
     ``_created_at`` and ``_timestamp_text`` are kept for :func:`with_event_time`.
     """
-    text = decode_payload(F.col(value))
-    parsed = F.from_json(text, _POST_WITH_TIME, JSON_OPTIONS)
-    out = df.withColumn("_post", parsed)
+    out = df.withColumn("_json", decode_payload(F.col(value)))
+    out = out.withColumn("_post", F.from_json(F.col("_json"), _POST_WITH_TIME, JSON_OPTIONS))
     cols = ([compact_json_text(F.col(f"_post.{c}")).alias(c) for c in POST_FIELDS]
             + [F.col("_post.timestamp").alias("timestamp")])
     if with_time_fields:
-        raw_time = F.from_json(text, _TIME_AS_TEXT, JSON_OPTIONS)
-        cols += [F.col("_post.created_at").alias("_created_at"),
-                 raw_time.getField("timestamp").alias("_timestamp_text")]
+        # Only a payload without a numeric timestamp is read again, to see
+        # whether its timestamp is a quoted number.
+        raw_time = F.when(F.col("_post.timestamp").isNull(),
+                          F.from_json(F.col("_json"), _TIME_AS_TEXT, JSON_OPTIONS).getField("timestamp"))
+        cols += [F.col("_post.created_at").alias("_created_at"), raw_time.alias("_timestamp_text")]
     existing = [c for c in df.columns if c not in POST_FIELDS and c != "timestamp"]
     return out.select(*existing, *cols)
 
