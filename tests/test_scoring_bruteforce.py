@@ -53,3 +53,18 @@ def test_score_posts_matches_python(spark, data_root, folder):
     assert got.keys() == want.keys()
     bad = [(k, got[k], want[k]) for k in want if abs(got[k] - want[k]) > 1e-9]
     assert not bad, bad[:5]
+
+
+def test_join_fallback_matches_constant_lookup(spark, data_root):
+    from moodstream.operators.scoring import Scorer
+    from moodstream.plans.posts import posts_from_records
+    from moodstream.sources.tables import Tables
+    tables = Tables(spark, os.path.join(data_root, "sf0.01"))
+    posts = posts_from_records(tables.raw_messages()).select("msg_partition", "msg_offset", "text")
+    in_plan = Scorer(tables.lexicon(), tables.modifiers())
+    joined = Scorer(tables.lexicon(), tables.modifiers(), max_map_entries=100)
+    assert joined.lexicon_lookup is None
+    a = {(r[0], r[1]): r[2] for r in in_plan.score(posts).select("msg_partition", "msg_offset", "sentiment_score").collect()}
+    b = [(r[0], r[1], r[2]) for r in joined.score(posts).select("msg_partition", "msg_offset", "sentiment_score").collect()]
+    assert len(b) == posts.count()
+    assert all(a[(p, o)] == s for p, o, s in b)
