@@ -10,6 +10,7 @@ so restarts from the checkpoint neither lose nor repeat rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,12 @@ def score_stream(records: DataFrame, scorer: Scorer, value: str = "value", row_w
     return scorer.score(posts)
 
 
+def stream_tag(stream: str, checkpoint: str) -> str:
+    """A write tag unique to one stream (its name and checkpoint), stable across
+    restarts, so streams sharing a table never overwrite each other's batches."""
+    return f"{stream}-{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:10]}"
+
+
 def batch_tag(stream: str, batch_id: int) -> str:
     return f"{stream}-{batch_id:012d}"
 
@@ -95,11 +102,11 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
     if dedupe_on:
         source = source.dropDuplicates(dedupe_on)
     scored = score_stream(source, scorer, value)
-    writer = ResultsWriter(table, stream, quarantine, audit)
+    writer = ResultsWriter(table, stream_tag(stream, checkpoint), quarantine, audit)
     sink = writer if on_batch is None else (lambda df, bid: on_batch(writer, df, bid))
     out = scored.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime=trigger)
-    return out.queryName(f"{stream}_{abs(hash(checkpoint)) % 10**8}").start()
+    return out.queryName(stream_tag(stream, checkpoint).replace("-", "_")).start()
 
 
 def resume_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str, **kwargs) -> StreamingQuery:
