@@ -155,6 +155,29 @@ def partitions(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     return out
 
 
+def compact_days(spark: SparkSession, name: str, before: dt.date, min_writes: int = 2) -> list[str]:
+    """Merge the writes of each closed day (event_date before ``before``) that
+    has at least ``min_writes`` of them into one write, so a stream's many
+    small per-batch partitions become a few large files. Rows are unchanged;
+    rerunning changes nothing. Days still receiving posts should stay open.
+    Returns the compacted days."""
+    writes: dict[str, int] = {}
+    for day, _ in partitions(spark, name):
+        writes[day] = writes.get(day, 0) + 1
+    done = []
+    for day, count in sorted(writes.items()):
+        try:
+            event_day = dt.date.fromisoformat(day)
+        except ValueError:
+            continue
+        if count < min_writes or event_day >= before:
+            continue
+        rows = materialize(read_results(spark, name).where(F.col("event_date") == F.lit(event_day)))
+        overwrite_day(rows, name, event_day, batch=f"compacted-{day}")
+        done.append(day)
+    return done
+
+
 def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, days: int = 90) -> list[str]:
     """Drop the day partitions whose age at ``as_of`` is ``days`` or more.
 

@@ -102,3 +102,21 @@ def test_encode_then_parse_round_trips(spark, rows):
     assert len(parsed) == len(rows)
     for original, back in zip(rows, parsed):
         assert (back.id, back.user, back.text, back.platform) == original
+
+
+def test_compaction_merges_writes_and_keeps_rows(spark):
+    from moodstream.sinks.results import compact_days, partitions
+    day = dt.date(2026, 12, 1)
+    t = dt.datetime(2026, 12, 1, 12)
+    table = create_results_table(spark, fresh_name("results"))
+    for batch in range(3):
+        write_results(_results(spark, [(f"id{batch}", "u", "x", None, t, 0.1, t, day),
+                                       (f"open{batch}", "u", "x", None, t, 0.1, t, dt.date(2026, 12, 31))]),
+                      table, f"stream-{batch}")
+    before = sorted(map(tuple, read_results(spark, table).collect()), key=str)
+    assert compact_days(spark, table, before=dt.date(2026, 12, 30)) == ["2026-12-01"]
+    assert compact_days(spark, table, before=dt.date(2026, 12, 30)) == []
+    assert sorted(map(tuple, read_results(spark, table).collect()), key=str) == before
+    parts = partitions(spark, table)
+    assert [b for d, b in parts if d == "2026-12-01"] == ["compacted-2026-12-01"]
+    assert len([b for d, b in parts if d == "2026-12-31"]) == 3
