@@ -24,7 +24,6 @@ def _java_class(chars: str) -> str:
 # The same sets as Java regular expressions (for split / regexp_replace).
 WHITE_SPACE_RUN = _java_class(WHITE_SPACE) + "+"
 TRIM_WHITE_SPACE = f"^{_java_class(WHITE_SPACE)}+|{_java_class(WHITE_SPACE)}+$"
-EDGE_PUNCTUATION = f"^{_java_class(ASCII_PUNCTUATION)}+|{_java_class(ASCII_PUNCTUATION)}+$"
 
 _PY_WHITE_SPACE_RUN = re.compile("[" + re.escape(WHITE_SPACE) + "]+")
 

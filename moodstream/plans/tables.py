@@ -6,14 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.labels import label_sentiment
 from moodstream.functions.timing import MICROS_PER_SECOND
 from moodstream.operators.contract import enforce_contract
 from moodstream.operators.scoring import Scorer
-from moodstream.plans.posts import as_results, posts_from_records, scored_posts, scorer_for
+from moodstream.plans.posts import as_results, scored_posts, scorer_for
 from moodstream.schemas import RESULT_COLUMNS
 from moodstream.session import fresh_name
 from moodstream.sinks.results import (BATCH_COLUMN, append_results, create_quarantine_table, create_results_table,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_subscription(spark: SparkSession, fmt: str, subscription: str, **options: str) -> DataFrame:
