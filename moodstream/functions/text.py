@@ -21,8 +21,7 @@ def _java_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
 
 
-# The same sets as Java regular expressions (for split / regexp_replace).
-WHITE_SPACE_RUN = _java_class(WHITE_SPACE) + "+"
+# The white-space set as a Java regular expression (for trimming).
 TRIM_WHITE_SPACE = f"^{_java_class(WHITE_SPACE)}+|{_java_class(WHITE_SPACE)}+$"
 
 _PY_WHITE_SPACE_RUN = re.compile("[" + re.escape(WHITE_SPACE) + "]+")

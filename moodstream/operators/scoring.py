@@ -26,10 +26,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.text import ASCII_PUNCTUATION, WHITE_SPACE_RUN, py_tokens
+from moodstream.functions.text import ASCII_PUNCTUATION, WHITE_SPACE, py_tokens
 from moodstream.operators.lexicon import MAX_MAP_ENTRIES, HashedLookup, load_lexicon, load_modifiers
 
 
+OTHER_WHITE_SPACE = WHITE_SPACE.replace(" ", "")
+
+
 @dataclass(frozen=True)
 class ValenceRules:
     """Constants of the valence rules (the published defaults)."""
@@ -59,7 +62,11 @@ def token_array(text: Column) -> Column:
     def clean(tok: Column) -> Column:
         stripped = F.btrim(tok, F.lit(ASCII_PUNCTUATION))
         return F.when(F.char_length(stripped) >= 2, stripped).otherwise(tok)
-    return F.filter(F.transform(F.split(text, WHITE_SPACE_RUN), clean), lambda t: F.char_length(t) >= 2)
+    # Every white-space character becomes a space (a character map, much
+    # cheaper than a regular-expression split); runs of spaces leave empty
+    # pieces, which the length filter drops.
+    spaced = F.translate(text, OTHER_WHITE_SPACE, " " * len(OTHER_WHITE_SPACE))
+    return F.filter(F.transform(F.split(spaced, " "), clean), lambda t: F.char_length(t) >= 2)
 
 
 def is_upper_token(tok: Column, low: Column | None = None) -> Column:
