@@ -80,53 +80,62 @@ def modifier_kind(low: Column, modifiers: HashedLookup) -> Column:
     return F.coalesce(modifiers.get(low), F.when(low.endswith("n't"), F.lit("negator")))
 
 
-def token_items(tokens: Column, lexicon: HashedLookup, modifiers: HashedLookup) -> Column:
-    """Per token: modifier kind ``k``, base valence ``v`` (0 for modifiers and
-    unknown words) and whether it is upper case ``u``."""
+def item_struct(kind: Column, valence: Column, upper: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
+    """One token for the rule walk: its base valence ``v`` (0 for modifiers),
+    whether it is upper case ``u``, whether it is the contrast word ``c``,
+    and its effect on the next three tokens as numbers: multiplier ``m``
+    (the negation factor for a negator, else 1) and degree sign ``a`` (+1 up,
+    -1 down, else 0)."""
+    base = F.when(kind.isNull(), F.coalesce(valence, F.lit(0.0))).otherwise(F.lit(0.0))
+    mult = F.when(kind == "negator", F.lit(rules.negation)).otherwise(F.lit(1.0))
+    sign = F.when(kind == "up", F.lit(1.0)).when(kind == "down", F.lit(-1.0)).otherwise(F.lit(0.0))
+    contrast = F.coalesce(kind == "contrast", F.lit(False))
+    return F.struct(mult.alias("m"), sign.alias("a"), base.alias("v"), upper.alias("u"), contrast.alias("c"))
+
+
+def token_items(tokens: Column, lexicon: HashedLookup, modifiers: HashedLookup,
+                rules: ValenceRules = DEFAULT_RULES) -> Column:
+    """The tokens as rule-walk items (see :func:`item_struct`)."""
     def item(tok: Column) -> Column:
         low = F.lower(tok)
-        kind = modifier_kind(low, modifiers)
-        base = F.when(kind.isNull(), F.coalesce(lexicon.get(low), F.lit(0.0))).otherwise(F.lit(0.0))
-        return F.struct(kind.alias("k"), base.alias("v"), is_upper_token(tok, low).alias("u"))
+        return item_struct(modifier_kind(low, modifiers), lexicon.get(low), is_upper_token(tok, low), rules)
     return F.transform(tokens, item)
 
 
 def sum_items(items: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
-    """Sum of rule-adjusted valences, before emphasis and normalisation."""
+    """Sum of rule-adjusted valences, before emphasis and normalisation.
+
+    One pass over the items carries the effects of the last three tokens; the
+    per-row facts (whether capitals differ, where the first contrast word is)
+    are computed once, in the zero value.
+    """
     n_upper = F.size(F.filter(items, lambda x: x["u"]))
     caps_differ = (n_upper > 0) & (n_upper < F.size(items))
-    contrast_at = F.array_position(F.transform(items, lambda x: x["k"]), "contrast")
-    none = F.lit(None).cast("string")
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("i"), none.alias("k1"), none.alias("k2"),
-                    none.alias("k3"), caps_differ.alias("cd"), contrast_at.alias("c"))
-    scales = list(rules.distance_scales)
+    contrast_at = F.array_position(F.transform(items, lambda x: x["c"]), True)
+    one, nothing = F.lit(1.0), F.lit(0.0)
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("i"), one.alias("m1"), nothing.alias("a1"),
+                    one.alias("m2"), nothing.alias("a2"), one.alias("m3"), nothing.alias("a3"),
+                    caps_differ.alias("cd"), contrast_at.alias("c"))
+    steps = [rules.degree_step * scale for scale in rules.distance_scales]
 
     def step(acc: Column, x: Column) -> Column:
         caps = F.when(acc["cd"] & x["u"], F.lit(rules.caps_boost)).otherwise(F.lit(0.0))
         v = x["v"] + F.signum(x["v"]) * caps
+        # nearest first: v * m + sign(v) * (a * step); zero stays zero
         for d in range(3):
-            v = _modify(v, acc[f"k{d + 1}"], scales[d], rules)
+            v = v * acc[f"m{d + 1}"] + F.signum(v) * (acc[f"a{d + 1}"] * F.lit(steps[d]))
         position = acc["i"] + 1
         weight = (F.when(acc["c"] == 0, F.lit(1.0))
                    .when(position < acc["c"], F.lit(rules.before_contrast))
                    .when(position > acc["c"], F.lit(rules.after_contrast))
                    .otherwise(F.lit(1.0)))
-        return F.struct((acc["s"] + v * weight).alias("s"), position.alias("i"), x["k"].alias("k1"),
-                        acc["k1"].alias("k2"), acc["k2"].alias("k3"), acc["cd"].alias("cd"), acc["c"].alias("c"))
+        return F.struct((acc["s"] + v * weight).alias("s"), position.alias("i"),
+                        x["m"].alias("m1"), x["a"].alias("a1"), acc["m1"].alias("m2"), acc["a1"].alias("a2"),
+                        acc["m2"].alias("m3"), acc["a2"].alias("a3"), acc["cd"].alias("cd"), acc["c"].alias("c"))
 
     return F.aggregate(items, zero, step, lambda acc: acc["s"])
 
 
-def _modify(v: Column, kind: Column, scale: float, rules: ValenceRules) -> Column:
-    # v * mult + sign(v) * add: a degree word moves v in its own direction,
-    # a negator multiplies it; zero stays zero.
-    mult = F.when(kind == "negator", F.lit(rules.negation)).otherwise(F.lit(1.0))
-    add = (F.when(kind == "up", F.lit(rules.degree_step * scale))
-            .when(kind == "down", F.lit(-rules.degree_step * scale))
-            .otherwise(F.lit(0.0)))
-    return v * mult + F.signum(v) * add
-
-
 def finish_score(raw_sum: Column, text: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
     """Round the sum, add '!' / '?' emphasis away from zero, normalise to
     [-1, 1] and round. Null text or no tokens score 0.0."""
@@ -234,11 +243,10 @@ class Scorer:
         lex = self.lexicon.select(F.col("token").alias("low"), F.col("valence").alias("lex_v"))
         joined = toks.join(lex, "low", "left")
         kind = modifier_kind(F.col("low"), self.modifier_lookup)
-        item = F.struct(F.col("pos"), kind.alias("k"),
-                        F.when(kind.isNull(), F.coalesce(F.col("lex_v"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("v"),
-                        is_upper_token(F.col("tok")).alias("u"))
+        walk_item = item_struct(kind, F.col("lex_v"), is_upper_token(F.col("tok"), F.col("low")), self.rules)
+        item = F.struct(F.col("pos"), walk_item.alias("w"))
         grouped = joined.groupBy("_text").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-        items = F.transform("_items", lambda x: F.struct(x["k"].alias("k"), x["v"].alias("v"), x["u"].alias("u")))
+        items = F.transform("_items", lambda x: x["w"])
         sums = grouped.select("_text", sum_items(items, self.rules).alias("_sum"))
         return (df.join(sums, df[text].eqNullSafe(sums["_text"]), "left")
                   .withColumn(out, finish_score(F.col("_sum"), F.col(text), self.rules))
@@ -308,8 +316,8 @@ def py_raw_sum(text: str, lexicon: dict, modifiers: dict, rules: ValenceRules =
         for d, scale in enumerate(rules.distance_scales):
             kind = kinds[i - d - 1] if i - d - 1 >= 0 else None
             mult = rules.negation if kind == "negator" else 1.0
-            add = rules.degree_step * scale if kind == "up" else (-rules.degree_step * scale if kind == "down" else 0.0)
-            v = v * mult + _sign(v) * add
+            sign = 1.0 if kind == "up" else (-1.0 if kind == "down" else 0.0)
+            v = v * mult + _sign(v) * (sign * (rules.degree_step * scale))
         pos = i + 1
         weight = (1.0 if contrast_at == 0 else rules.before_contrast if pos < contrast_at
                   else rules.after_contrast if pos > contrast_at else 1.0)
