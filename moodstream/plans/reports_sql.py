@@ -222,6 +222,18 @@ FROM lexicon WHERE valence IS NOT NULL AND length(lower(regexp_replace(token, '^
 GROUP BY 1
 """
 
+BROKER_PARTITION_SKEW_SQL = """
+WITH one AS (SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_key FROM raw_messages),
+per_key AS (SELECT msg_partition, msg_key, count(*) AS n FROM one GROUP BY ALL),
+per_partition AS (
+  SELECT msg_partition, sum(n) AS records, sum(CASE WHEN msg_key IS NOT NULL THEN n ELSE 0 END) AS keyed_records,
+         count(msg_key) AS distinct_keys, max(CASE WHEN msg_key IS NOT NULL THEN n END) AS top
+  FROM per_key GROUP BY msg_partition)
+SELECT msg_partition, records, records / sum(records) OVER () AS share, keyed_records, distinct_keys,
+       coalesce(top, 0) / records AS top_key_share
+FROM per_partition
+"""
+
 ORACLE_SQL = {
     "label_results": LABEL_RESULTS_SQL,
     "daily_summary": DAILY_SUMMARY_SQL,
@@ -253,4 +265,5 @@ ORACLE_SQL = {
     "subscription_redelivery_report": SUBSCRIPTION_REDELIVERY_REPORT_SQL,
     "expire_old_partitions": EXPIRE_OLD_PARTITIONS_SQL,
     "load_lexicon": LOAD_LEXICON_SQL,
+    "broker_partition_skew": BROKER_PARTITION_SKEW_SQL,
 }
