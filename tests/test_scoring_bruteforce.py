@@ -68,3 +68,38 @@ def test_join_fallback_matches_constant_lookup(spark, data_root):
     b = [(r[0], r[1], r[2]) for r in joined.score(posts).select("msg_partition", "msg_offset", "sentiment_score").collect()]
     assert len(b) == posts.count()
     assert all(a[(p, o)] == s for p, o, s in b)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lexicon_hits_and_top_terms_match_python(spark, data_root, folder):
+    import datetime as dt
+
+    from moodstream.functions.text import py_tokens
+    from moodstream.plans import ingest
+    tables_dir = os.path.join(data_root, folder)
+    lexicon = python_lexicon(tables_dir)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    raw = con.execute(f"SELECT DISTINCT ON (msg_partition, msg_offset) epoch_us(msg_ts), value "
+                      f"FROM '{tables_dir}/raw_messages.parquet'").fetchall()
+    posts, hits = defaultdict(int), defaultdict(int)
+    occurrences, with_token = defaultdict(int), defaultdict(int)
+    for us, value in raw:
+        text = ref.parse_post(value)[2]
+        if text is None:
+            continue
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)).date()
+        found = [t.lower() for t in py_tokens(text) if t.lower() in lexicon]
+        posts[day] += 1
+        hits[day] += bool(found)
+        for token in found:
+            occurrences[token] += 1
+        for token in set(found):
+            with_token[token] += 1
+    got = {r.msg_date: (r.posts, r.posts_with_hit) for r in ingest.lexicon_hit_rate_job(spark, tables_dir).collect()}
+    assert got == {d: (posts[d], hits[d]) for d in posts}
+    top = sorted(occurrences, key=lambda t: (-occurrences[t], t.encode("utf-8")))[:20]
+    terms = ingest.top_sentiment_terms_job(spark, tables_dir).orderBy("rank").collect()
+    assert [r.token for r in terms] == top
+    assert all(r.occurrences == occurrences[r.token] and r.posts == with_token[r.token] for r in terms)
+    assert all(r.valence == pytest.approx(lexicon[r.token], abs=1e-9) for r in terms)
