@@ -24,7 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHINGLE = 5
 BANDS, ROWS = 48, 6  # a pair at 0.75 shares no band with probability 1e-4
 PLACES = 1 << 20
-STARS = 3
+CENTRES = (1, 8, 64)  # members of a band that the others are compared with, turn by turn
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -149,32 +149,60 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _common_sizes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """id, size and common, how many of its shingles another member has too, where that allows a link."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
+            ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "shingle"])
+
+    open_sets = sets.join(members.select("id").distinct(), "id")
+    id_type = sets.schema["id"].dataType.simpleString()
+    alone = (open_sets.mapInArrow(spread, f"id {id_type}, shingle long").groupBy("shingle")
+             .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone")))
+    sized = open_sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(alone, "id", "left")
+    return (sized.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+            .where(100 * F.col("common") >= percent * F.col("size")))
+
+
+def _could_link(a: str, b: str, percent: int) -> Column:
+    """Whether two members would be alike enough if they shared all that either shares with anyone."""
+    shared = F.least(F.col(a + "common"), F.col(b + "common"))
+    return (100 + percent) * shared >= percent * (F.col(a + "size") + F.col(b + "size"))
+
+
 def _link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all links between members of a band.
 
     Comparing every pair of a large group would grow with its square. So each
-    band first compares its members with one of them, a few times over, which
-    joins nearly all copies of a text. Pairs still in different components
-    after that are all compared.
+    band first compares its members with one of them, then with a few drawn ones
+    where they are not in one component yet, which joins nearly all copies of a
+    text. Pairs still in different components after that are all compared, but for
+    those that shingles found in no other open document already keep apart.
     """
     spark = members.sparkSession
     links = tried = spark.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
     grouped = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    for turn in range(STARS + 1):
+    for turn, centres in enumerate([*CENTRES, None]):
+        if turn == 1:
+            members = written(members.join(mixed, "band").join(_common_sizes(members.join(mixed, "band"), sets, percent), "id"), "bands")
         now = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = now.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("id"), "component")).alias("centre")).where("low <> high")
-        if turn < STARS:
-            pairs = (now.join(mixed.select("band", "centre"), "band").where("component <> centre.component")
+        mixed = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
+        if centres:
+            draw = F.xxhash64("id", F.lit(turn))
+            could = _could_link("", "centre.", percent) if turn else F.lit(True)
+            centre = (now.groupBy("band", F.pmod(draw, F.lit(centres)).alias("slot"))
+                      .agg(F.min(F.struct(draw.alias("draw"), *[c for c in now.columns if c != "band"])).alias("centre")))
+            pairs = (now.join(centre.join(mixed, "band"), "band").where("component <> centre.component").where(could)
                      .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
         else:
             left = now.join(mixed, "band", "left_semi")
-            a, b = left.select("band", F.col("id").alias("a"), F.col("component").alias("of_a")), left.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"))
-            pairs = a.join(b, "band").where("a < b AND of_a <> of_b").select("a", "b")
+            pairs = (left.alias("a").join(left.alias("b"), "band").where("a.id < b.id AND a.component <> b.component")
+                     .where(_could_link("a.", "b.", percent)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
         pairs = written(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
-            return grouped
+            continue
         links = written(links.unionByName(_linked(pairs, sets, percent)), "links")
         tried = tried.unionByName(pairs)
         grouped = components(links)
