@@ -20,7 +20,7 @@ _TIME_AS_TEXT = "timestamp STRING"
 # Accepted event times: from 2000-01-01 (inclusive) to 2100-01-01 (exclusive), UTC.
 MIN_EVENT_MS = 946_684_800_000
 MAX_EVENT_MS = 4_102_444_800_000
-CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def decode_payload(value: Column) -> Column:
@@ -28,6 +28,19 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+_END_MARK = "end of payload"
+
+
+def _one_object(json: Column, fields: str) -> Column:
+    """The payload as a struct, or null unless the whole text is one JSON object.
+
+    The JSON reader stops after the first value. Read as the first of two
+    array elements, a payload with anything after its object fails or adds one.
+    """
+    pair = F.from_json(F.concat(F.lit("["), json, F.lit(f',{{"id":"{_END_MARK}"}}]')), f"array<struct<{fields}>>", JSON_OPTIONS)
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))["id"] == _END_MARK), F.get(pair, F.lit(0)))
+
+
 def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool = False) -> DataFrame:
     """Adds id, user, text, platform and timestamp read from a JSON payload.
 
@@ -38,13 +51,13 @@ def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool =
     ``_created_at`` and ``_timestamp_text`` are kept for :func:`with_event_time`.
     """
     out = df.withColumn("_json", decode_payload(F.col(value)))
-    out = out.withColumn("_post", F.from_json(F.col("_json"), _POST_WITH_TIME, JSON_OPTIONS))
-    cols = ([compact_json_text(F.col(f"_post.{c}")).alias(c) for c in POST_FIELDS]
+    out = out.withColumn("_post", _one_object(F.col("_json"), _POST_WITH_TIME))
+    cols = ([compact_json_text(F.col(f"_post.{c}"), F.col("_json"), c).alias(c) for c in POST_FIELDS]
             + [F.col("_post.timestamp").alias("timestamp")])
     if with_time_fields:
         # Only a payload without a numeric timestamp is read again, to see
         # whether its timestamp is a quoted number.
-        raw_time = F.when(F.col("_post.timestamp").isNull(),
+        raw_time = F.when(F.col("_post").isNotNull() & F.col("_post.timestamp").isNull(),
                           F.from_json(F.col("_json"), _TIME_AS_TEXT, JSON_OPTIONS).getField("timestamp"))
         cols += [F.col("_post.created_at").alias("_created_at"), raw_time.alias("_timestamp_text")]
     existing = [c for c in df.columns if c not in POST_FIELDS and c != "timestamp"]
@@ -55,17 +68,18 @@ def parse_payload(df: DataFrame, value: str = "value", with_time_fields: bool =
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 
 
-def compact_json_text(value: Column) -> Column:
+def compact_json_text(value: Column, json: Column, field: str) -> Column:
     """Text of a field read as a string: unchanged for JSON strings; for an
     array or object (kept as compact JSON) characters outside the Basic
     Multilingual Plane are written as themselves rather than as escape pairs."""
-    nested = value.startswith("[") | value.startswith("{")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json), f"$.{field}", "variant"))
+    nested = F.coalesce(kind.rlike("^(ARRAY|OBJECT)"), F.lit(False))
     has_pair = value.rlike(_SURROGATE_PAIR)
     parts = F.split(value, _SURROGATE_PAIR)
     pairs = F.transform(F.regexp_extract_all(value, F.lit(_SURROGATE_PAIR), 0),
                         lambda m: F.decode(F.unhex(F.regexp_replace(m, r"\\u", "")), "UTF-16BE"))
     joined = F.array_join(F.zip_with(parts, pairs, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return F.when(nested & has_pair, joined).otherwise(value)
+    return F.when(has_pair, F.when(nested, joined).otherwise(value)).otherwise(value)
 
 
 def _in_range(ms: Column) -> Column:
@@ -82,7 +96,7 @@ def event_millis(timestamp: Column, timestamp_text: Column, created_at: Column)
     """
     finite = timestamp.isNotNull() & ~F.isnan(timestamp) & (F.abs(timestamp) < F.lit(1e13))
     seconds = _in_range(F.when(finite, F.round(timestamp * F.lit(1000.0))).cast("long"))
-    is_digit_text = timestamp.isNull() & timestamp_text.rlike("^[0-9]+$")
+    is_digit_text = timestamp.isNull() & timestamp_text.rlike(r"^[0-9]+\z")
     millis = _in_range(F.when(is_digit_text, timestamp_text.try_cast("long")))
     well_formed = created_at.rlike(CREATED_AT_PATTERN)
     created = F.when(well_formed, F.try_to_timestamp(F.concat(created_at, F.lit(" +0000")),

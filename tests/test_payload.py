@@ -82,3 +82,14 @@ def test_event_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.us == 1735691400 * 1_000_000
     assert row.event_date == dt.date(2025, 1, 1)
+
+
+def test_only_one_whole_object_is_a_post(spark):
+    # Made-up payloads, some damaged on purpose.
+    from moodstream.functions.payload import parse_payload, with_event_time
+    payloads = ['{"id":"x"} junk', '{"id":"x"}{"id":"y"}', '{"id":"x"},{"id":"y"}', '{"id":"x"}]', '[{"id":"x"}]', ' {"id":"x"} ']
+    rows = spark.createDataFrame([(k, p.encode()) for k, p in enumerate(payloads)], "k int, value binary")
+    assert [r.id for r in parse_payload(rows).orderBy("k").collect()] == [None] * 5 + ["x"]
+    exact = '{"id":"x","text":"[\\\\uD83D\\\\uDE00","timestamp":"1764547200000\\n"}'
+    row = with_event_time(parse_payload(spark.createDataFrame([(exact.encode(),)], "value binary"), with_time_fields=True), True).first()
+    assert row.text == "[\\uD83D\\uDE00" and row.event_time is None
