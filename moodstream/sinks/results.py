@@ -13,6 +13,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,29 +118,38 @@ def write_quarantine(rejected: DataFrame, name: str, batch: str) -> None:
 
 
 def overwrite_day(rows: DataFrame, name: str, day: dt.date, batch: str) -> None:
-    """Replace every row of one event day (all of its writes) with ``rows``."""
+    """Replace every row of one event day (all of its writes) with ``rows``.
+
+    The new rows are written first and the day's other writes dropped after, so
+    a write that fails loses nothing. Writes that began after this one stay.
+    """
+    spark = rows.sparkSession
+    before = [(d, b) for d, b in partitions(spark, name) if d == day.isoformat() and b != batch]
+    _write_day(rows, name, day, batch)
+    drop_partitions(spark, name, before)
+
+
+def _write_day(rows: DataFrame, name: str, day: dt.date, batch: str) -> None:
     spark = rows.sparkSession
-    view = f"_day_rows_{abs(hash((name, str(day), batch)))}"
     out = clustered(rows.where(F.col("event_date") == F.lit(day)).select(*RESULT_COLUMNS))
-    out.withColumn(BATCH_COLUMN, F.lit(batch)).drop("event_date").createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in RESULT_COLUMNS if c != "event_date")
-    with overwrite_mode(spark, "static"):
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (event_date = DATE'{day.isoformat()}', "
-                  f"{BATCH_COLUMN}) SELECT {cols}, {BATCH_COLUMN} FROM {view}")
-    spark.catalog.dropTempView(view)
+    with overwrite_mode(spark, "dynamic"):
+        out.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("overwrite").insertInto(name)
 
 
 def replace_all(rows: DataFrame, name: str) -> None:
     """Replace the whole table with ``rows`` (which carry their ingest_batch).
 
     The rows are first checkpointed to the shared checkpoint folder, so the
-    table can be read and rewritten in one job and a lost executor does not
-    send the rewrite back to a half-deleted table.
+    table can be read and rewritten in one job. Partitions without new rows are
+    dropped after the write, so a write that fails loses nothing.
     """
     spark = rows.sparkSession
-    out = clustered(materialize(rows).select(*RESULT_COLUMNS, BATCH_COLUMN))
-    with overwrite_mode(spark, "static"):
-        out.write.mode("overwrite").insertInto(name)
+    before = partitions(spark, name)
+    out = materialize(rows).select(*RESULT_COLUMNS, BATCH_COLUMN)
+    with overwrite_mode(spark, "dynamic"):
+        clustered(out).write.mode("overwrite").insertInto(name)
+    new = {(str(r.event_date), r[BATCH_COLUMN]) for r in out.select("event_date", BATCH_COLUMN).distinct().collect()}
+    drop_partitions(spark, name, [x for x in before if x not in new])
 
 
 _PARTITION = re.compile(r"event_date=([^/]*)/" + BATCH_COLUMN + r"=(.*)")
@@ -151,29 +161,40 @@ def partitions(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
         m = _PARTITION.match(row[0])
         if m:
-            out.append((m.group(1), m.group(2)))
+            out.append((unquote(m.group(1)), unquote(m.group(2))))
     return out
 
 
+def drop_partitions(spark: SparkSession, name: str, gone: list[tuple[str, str]]) -> None:
+    """Drop (event_date, ingest_batch) partitions with their files; rows without a date stay."""
+    for day, batch in gone:
+        if re.fullmatch(r"\d{4}-\d\d-\d\d", day):
+            tag = batch.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (event_date = DATE'{day}', {BATCH_COLUMN} = '{tag}')")
+
+
 def compact_days(spark: SparkSession, name: str, before: dt.date, min_writes: int = 2) -> list[str]:
     """Merge the writes of each closed day (event_date before ``before``) that
     has at least ``min_writes`` of them into one write, so a stream's many
     small per-batch partitions become a few large files. Rows are unchanged;
     rerunning changes nothing. Days still receiving posts should stay open.
     Returns the compacted days."""
-    writes: dict[str, int] = {}
-    for day, _ in partitions(spark, name):
-        writes[day] = writes.get(day, 0) + 1
+    writes: dict[str, list[str]] = {}
+    for day, batch in partitions(spark, name):
+        writes.setdefault(day, []).append(batch)
     done = []
-    for day, count in sorted(writes.items()):
+    for day, batches in sorted(writes.items()):
         try:
             event_day = dt.date.fromisoformat(day)
         except ValueError:
             continue
-        if count < min_writes or event_day >= before:
+        if len(batches) < min_writes or event_day >= before:
             continue
-        rows = materialize(read_results(spark, name).where(F.col("event_date") == F.lit(event_day)))
-        overwrite_day(rows, name, event_day, batch=f"compacted-{day}")
+        # Only the writes listed are merged and dropped: a post that arrives meanwhile stays.
+        listed = spark.table(name).where((F.col("event_date") == F.lit(event_day)) & F.col(BATCH_COLUMN).isin(batches))
+        merged = f"compacted-{day}"
+        _write_day(materialize(listed.select(*RESULT_COLUMNS)), name, event_day, merged)
+        drop_partitions(spark, name, [(day, x) for x in batches if x != merged])
         done.append(day)
     return done
 
@@ -186,17 +207,16 @@ def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, days: int
     dropped days.
     """
     cutoff = as_of - dt.timedelta(days=days)
-    dropped = set()
+    dropped = []
     for day, batch in partitions(spark, name):
         try:
             event_day = dt.date.fromisoformat(day)
         except ValueError:
             continue
         if event_day <= cutoff:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
-                      f"(event_date = DATE'{day}', {BATCH_COLUMN} = '{batch}')")
-            dropped.add(day)
-    return sorted(dropped)
+            dropped.append((day, batch))
+    drop_partitions(spark, name, dropped)
+    return sorted({day for day, _ in dropped})
 
 
 def write_warehouse(stream: DataFrame, fmt: str, options: dict, checkpoint: str,
