@@ -2,70 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.plans.posts import posts_from_records
-from moodstream.session import ship_with_udfs
 
 DELIVERY_COLUMNS = ["msg_partition", "msg_offset", "id", "msg_ts"]
-# Broker time travels to and from the Python state function as epoch
-# microseconds, so no time zone is involved.
-STATE_IO_COLUMNS = ["msg_partition", "msg_offset", "id", "ts_us"]
-DELIVERY_SCHEMA = "msg_partition INT, msg_offset BIGINT, id STRING, ts_us BIGINT"
-STATE_SCHEMA = "last_ts_us LONG"
-ID_PREFIX = "i:"
-NO_ID_PREFIX = "r:"
-HOUR_US = 3_600_000_000
-
+REMEMBERED = "id STRING, msg_ts TIMESTAMP"
 
-def _keep_first_deliveries(memory_us: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if str(key[0]).startswith(NO_ID_PREFIX):
-            # Deliveries without an id always pass (archived copies included).
-            yield rows[STATE_IO_COLUMNS]
-            return
-        rows = rows.sort_values(["ts_us", "msg_partition", "msg_offset"], kind="mergesort")
-        ts_us = rows["ts_us"].astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in ts_us:
-            keep.append(last is None or t - last > memory_us)
-            last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + memory_us // 1000)
-        out = rows[keep]
-        if len(out):
-            yield out[STATE_IO_COLUMNS]
-    return step
 
+def first_deliveries(posts: DataFrame, remembered: DataFrame, memory: str = "1 hour") -> DataFrame:
+    """Deliveries without an earlier one of the same id at most ``memory`` older.
 
-def dedupe_deliveries(records: DataFrame, memory: str = "1 hour", memory_us: int = HOUR_US,
-                      delay: str = "1 minute") -> DataFrame:
-    """Stream of deliveries without repeats of a post id seen in the last hour.
-
-    Deliveries are taken in (msg_ts, msg_partition, msg_offset) order; a
-    delivery is dropped when the previous delivery of the same id is at most
-    ``memory`` older. Per id the state is one timestamp, released once the
-    watermark (broker time minus ``delay``) has passed it by ``memory``.
-    Deliveries without an id always pass.
+    ``remembered`` has the newest delivery (id, msg_ts) of ids seen before. A
+    delivery without an id always passes.
+    """
+    known = remembered.select(F.lit(None).cast("int").alias("msg_partition"), F.lit(None).cast("long").alias("msg_offset"), "id", "msg_ts")
+    named = posts.where("id is not null").withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    by_id = Window.partitionBy("id").orderBy("msg_ts", F.asc_nulls_first("msg_partition"), "msg_offset")
+    before = F.lag("msg_ts").over(by_id)
+    first = named.withColumn("_first", before.isNull() | (F.col("msg_ts") > before + F.expr(f"INTERVAL {memory}"))).where("_new AND _first")
+    return first.select(*DELIVERY_COLUMNS).unionByName(posts.where("id is null").select(*DELIVERY_COLUMNS))
+
+
+def start_dedupe(records: DataFrame, out: str, checkpoint: str, memory: str = "1 hour", available_now: bool = False,
+                 trigger: str = "15 seconds") -> StreamingQuery:
+    """Write the first deliveries on a stream of broker records to the Parquet folder ``out``.
+
+    Each micro-batch is compared with the ids remembered from the ones before
+    and replaces its own output when replayed. An id is released once the
+    slowest topic partition of a batch is ``memory`` past it, so a partition
+    that lags behind loses nothing. Two folders hold what is remembered, in turn.
     """
-    ship_with_udfs("moodstream.streaming.dedupe")
-    posts = posts_from_records(records).select(*DELIVERY_COLUMNS).withWatermark("msg_ts", delay)
-    # A delivery without an id is keyed by its own record and always passed
-    # through; no filter on the parsed id (which would repeat the parse).
-    key = F.coalesce(F.concat(F.lit(ID_PREFIX), F.col("id")),
-                     F.concat(F.lit(NO_ID_PREFIX), F.concat_ws(":", F.col("msg_partition"), F.col("msg_offset"))))
-    kept = (posts.withColumn("_key", key).withColumn("ts_us", F.unix_micros("msg_ts"))
-                 .groupBy("_key").applyInPandasWithState(
-                     _keep_first_deliveries(memory_us), DELIVERY_SCHEMA, STATE_SCHEMA, "append",
-                     GroupStateTimeout.EventTimeTimeout))
-    return kept.select("msg_partition", "msg_offset", "id", F.timestamp_micros("ts_us").alias("msg_ts"))
+    spark = records.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        posts = posts_from_records(batch).select(*DELIVERY_COLUMNS).persist()
+        try:
+            remembered = spark.createDataFrame([], REMEMBERED)
+            if batch_id:
+                remembered = spark.read.schema(REMEMBERED).parquet(f"{checkpoint}/ids-{(batch_id - 1) % 2}")
+            first_deliveries(posts, remembered, memory).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            reached = posts.groupBy("msg_partition").agg(F.max("msg_ts").alias("ts")).agg(F.min("ts")).first()[0]
+            seen = remembered.unionByName(posts.where("id is not null").select("id", "msg_ts")).groupBy("id").agg(F.max("msg_ts").alias("msg_ts"))
+            if reached is not None:
+                seen = seen.where(F.col("msg_ts") >= F.lit(reached) - F.expr(f"INTERVAL {memory}"))
+            seen.write.mode("overwrite").parquet(f"{checkpoint}/ids-{batch_id % 2}")
+        finally:
+            posts.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

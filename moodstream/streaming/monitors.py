@@ -22,9 +22,13 @@ def live_metrics(scored: DataFrame, window: str = "30 seconds", delay: str = "10
 
     A window is emitted once the watermark (newest event time minus
     ``delay``) passes its end; posts arriving after that are not counted.
-    Posts without an event time have no window.
+    Posts without an event time have no window. A post dated after its record's
+    broker time (``msg_ts``, where there is one) counts when it arrived, so a
+    wrong clock can't close the windows of others.
     """
     score = F.col("sentiment_score")
+    if "msg_ts" in scored.columns:
+        scored = scored.withColumn(time_col, F.when(F.col(time_col) > F.col("msg_ts"), F.col("msg_ts")).otherwise(F.col(time_col)))
     return (with_lateness(scored, delay, time_col)
             .groupBy(F.window(time_col, window).alias("w"))
             .agg(F.count(F.lit(1)).alias("total"),
