@@ -4,7 +4,8 @@ The scorer's "model" is its lexicon. Retraining re-fits word valences to the
 traffic: for every token seen in the last ``days`` days of stored posts, the
 mean compound score of the posts that contain it is mapped back to the
 lexicon's -4..4 scale. Tokens already in the lexicon get a proposed new
-valence; frequent tokens that are not yet in it become candidates. Modifier
+valence; tokens that are not yet in it become candidates, to be weighed by
+their number of posts. Modifier
 words are left out (their effect is a rule, not a valence).
 """
 
@@ -23,8 +24,7 @@ from moodstream.sources.tables import Tables
 VALENCE_LIMIT = 4.0
 
 
-def retrain_lexicon(results: DataFrame, scorer: Scorer, days: int = 30, as_of: dt.date | None = None,
-                    min_posts: int = 20) -> DataFrame:
+def retrain_lexicon(results: DataFrame, scorer: Scorer, days: int = 30, as_of: dt.date | None = None) -> DataFrame:
     """Per token of recent posts: posts containing it, their mean score, the
     current valence (null if new) and a proposed valence.
 
@@ -42,8 +42,7 @@ def retrain_lexicon(results: DataFrame, scorer: Scorer, days: int = 30, as_of: d
     per_token = (recent.select(F.explode(tokens).alias("token"), "sentiment_score")
                        .where(~F.isnan("sentiment_score"))
                        .groupBy("token")
-                       .agg(F.count(F.lit(1)).alias("posts"), F.avg("sentiment_score").alias("mean_score"))
-                       .where(F.col("posts") >= min_posts))
+                       .agg(F.count(F.lit(1)).alias("posts"), F.avg("sentiment_score").alias("mean_score")))
     not_modifier = ~F.coalesce(scorer.modifier_lookup.contains(F.col("token")), F.lit(False))
     proposed = F.round(F.greatest(F.lit(-VALENCE_LIMIT),
                                   F.least(F.lit(VALENCE_LIMIT), F.col("mean_score") * F.lit(VALENCE_LIMIT))), 1)

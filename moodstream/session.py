@@ -37,10 +37,12 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    none and runs on this machine alone is a fresh local folder created and set.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="moodstream-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

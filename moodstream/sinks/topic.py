@@ -23,10 +23,19 @@ def scored_messages(results: DataFrame, key: str | None = "msg_key") -> DataFram
     return results.select(key_col.alias("key"), encode_json(cols).alias("value"))
 
 
+def for_broker(messages: DataFrame) -> DataFrame:
+    """The columns that the broker's sink reads; it takes the target from ``partition``."""
+    if "msg_partition" in messages.columns:
+        messages = messages.withColumn("partition", F.col("msg_partition").cast("int"))
+    return messages.select(*[c for c in ("key", "value", "partition") if c in messages.columns])
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None,
                 available_now: bool = False) -> StreamingQuery | None:
     """Send (key, value[, partition]) rows to a Kafka topic (batch or stream).
-    Needs the Kafka connector on the classpath."""
+    Needs the Kafka connector on the classpath. Replayed records, which carry
+    ``msg_partition``, go back to that partition."""
+    messages = for_broker(messages)
     if messages.isStreaming:
         writer = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
                   .option("topic", topic).option("checkpointLocation", checkpoint))

@@ -28,10 +28,12 @@ def test_retrain_matches_python(spark, data_root, folder):
             continue
         for token in {t.lower() for t in py_tokens(text)}:
             sums[token].append(score)
-    got = {r.token: (r.posts, r.mean_score) for r in retrain.retrain_sentiment_model_job(spark, tables_dir).collect()}
-    frequent = {t: v for t, v in sums.items() if len(v) >= 20}
-    assert set(got) <= set(frequent)
-    for token, (posts, mean) in got.items():
-        assert posts == len(frequent[token])
-        assert mean == pytest.approx(sum(frequent[token]) / posts, abs=1e-9)
-    assert len(got) > 0
+    modifiers = {w.lower() for w, in con.execute(f"SELECT word FROM '{tables_dir}/modifiers.parquet'").fetchall()}
+    expected = {t for t in sums if t not in modifiers and not t.endswith("n't")}
+    got = {r.token: r for r in retrain.retrain_sentiment_model_job(spark, tables_dir).collect()}
+    assert set(got) == expected
+    for token, row in got.items():
+        mean = sum(sums[token]) / len(sums[token])
+        assert row.posts == len(sums[token])
+        assert row.mean_score == pytest.approx(mean, abs=1e-9)
+        assert row.proposed_valence == pytest.approx(max(-4.0, min(4.0, 4 * mean)), abs=0.0500001)
