@@ -2,7 +2,8 @@
 
 ``run`` applies the stages to the table ``documents``. Each takes the rows that
 the one before kept, and its own result is written before the next one reads it.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Rows without a doc_id can't be
+told apart, so the stages that drop whole documents keep them.
 """
 
 from __future__ import annotations
