@@ -7,8 +7,9 @@ place, and about 3 % of all positions are anchors. The strings with one anchor
 form a stretch of text. Per anchor gram, one bucket:
 
 * stretches that equal one of an earlier document are repeated as a whole;
-* only where a bucket holds different stretches are their strings compared
-  one by one, and only those of each stretch's first document.
+* only where a bucket holds different stretches are they cut into pieces of a
+  few strings and compared again, and only those of each stretch's first document;
+* what still differs in part is compared string by string.
 
 Repeats inside one document are found in that document alone.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.inputs import read_table, same, texts, written
 
 GRAM = 32
+PIECE = 8
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 31  # longest text that a row can hold
 
@@ -61,8 +63,18 @@ class Hashes:
         return _mix((self.sums[width:] - self.sums[:n]) * Hashes.inverses[:n])
 
 
-def _stretches(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First string, number of strings, anchor hash and stretch hash of each anchor."""
+def _place(first: np.ndarray, lead: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` strings from ``first`` on, whose anchor is ``lead`` bytes after the first of them, as one number."""
+    return (first << 32) | (lead << 16) | count
+
+
+def _placed(places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places = np.asarray(places, np.int64)
+    return places >> 32, (places >> 16) & 0xFFFF, places & 0xFFFF
+
+
+def _stretches(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, stretch hash and place of the strings of each anchor."""
     grams = hashes.all_of(GRAM)
     place = np.uint64((1 << PLACE_BITS) - 1)
     least = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
@@ -77,7 +89,27 @@ def _stretches(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     count = np.diff(np.append(first, len(anchors)))
     at = anchors[first]
     stretch = _mix(hashes.of(first, first + count + length - 1) + (at - first).astype(np.uint64))
-    return first, count, grams[at], stretch
+    return grams[at], stretch, _place(first, at - first, count)
+
+
+def _pieces(hashes: Hashes, length: int, places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches cut into pieces of ``PIECE`` strings at fixed distances from the anchor.
+
+    The first hash covers the bytes that all strings of a whole piece share, so
+    pieces without it in common have no string in common; the second covers the piece.
+    """
+    first, lead, count = _placed(places)
+    low, high = (lead - count + 1) // PIECE, lead // PIECE
+    each = high - low + 1
+    of = np.repeat(np.arange(len(first)), each)
+    step = high[of] - (np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each))
+    at = (first + lead)[of]
+    whole_end = at - PIECE * step  # the last string of the whole piece
+    start = np.maximum(first[of], whole_end - PIECE + 1)
+    last = np.minimum((first + count - 1)[of], whole_end)
+    core = _mix(hashes.of(whole_end, whole_end - PIECE + 1 + length) + step.astype(np.uint64))
+    piece = _mix(hashes.of(start, last + length) + (at - start).astype(np.uint64))
+    return core, piece, _place(start, at - start, last - start + 1)
 
 
 def _repeats_inside(hashes: Hashes, length: int, grams: np.ndarray) -> np.ndarray:
@@ -88,6 +120,22 @@ def _repeats_inside(hashes: Hashes, length: int, grams: np.ndarray) -> np.ndarra
     return np.setdiff1d(np.arange(len(strings)), np.unique(strings, return_index=True)[1], assume_unique=True)
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """The rows whose bucket has another row."""
+    rows = written(rows, "places")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return written(rows.join(shared, "bucket"), "shared-places")
+
+
+def _compare(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places whose cell an earlier document has too, and the first place of each cell in buckets with several cells."""
+    owners = written(rows.groupBy("bucket", "cell").agg(F.min("doc_id").alias("owner")), "cell-owners")
+    several = owners.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    owned = rows.join(owners, ["bucket", "cell"])
+    return (owned.where("doc_id > owner").select("doc_id", "place"),
+            owned.where("doc_id = owner").join(several, "bucket").select("doc_id", "place"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the remaining bytes (``kept``), one row per row of ``docs``.
 
@@ -98,45 +146,43 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = texts(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"bucket long, cell long, doc_id {id_type}, place long"
+
+    def table(doc_id, bucket: np.ndarray, cell: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+        rows = pd.DataFrame({"bucket": bucket.view(np.int64), "cell": cell.view(np.int64), "doc_id": doc_id, "place": place})
+        return rows.drop_duplicates(["bucket", "cell"])
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
                 if len(data) >= length:
-                    first, count, gram, stretch = _stretches(Hashes(data), length)
-                    found.append(pd.DataFrame({"gram": gram.view(np.int64), "stretch": stretch.view(np.int64), "doc_id": doc_id,
-                                               "first": first.astype(np.int32), "count": count.astype(np.int16)})
-                                 .drop_duplicates(["gram", "stretch"]))
-                if sum(map(len, found)) > 100_000:
-                    yield pd.concat(found)
-                    found = []
-            if found:
-                yield pd.concat(found)
-
-    rows = docs.where("doc_id is not null").mapInPandas(anchors, f"gram long, stretch long, doc_id {id_type}, first int, count short")
-    shared = rows.select("gram").groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    rows = written(rows.join(shared, "gram"), "stretches")
-    owners = written(rows.groupBy("gram", "stretch").agg(F.min("doc_id").alias("owner")), "stretch-owners")
-    whole = rows.join(owners, ["gram", "stretch"]).where("doc_id > owner").select("doc_id", "first", F.col("count").cast("int").alias("count"))
-    mixed = owners.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    compared = (rows.join(owners.join(mixed, "gram"), ["gram", "stretch"]).where("doc_id = owner")
-                .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list(F.struct("first", "count")).alias("stretches")))
+                    yield table(doc_id, *_stretches(Hashes(data), length))
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                yield table(doc_id, *_pieces(Hashes(text.encode()), length, places))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["stretches"]):
-                hashes = Hashes(text.encode())
-                starts = np.concatenate([np.arange(x["first"], x["first"] + x["count"]) for x in parts])
-                found = pd.DataFrame({"string": hashes.of(starts, starts + length).view(np.int64), "doc_id": doc_id, "first": starts.astype(np.int32)})
-                yield found.drop_duplicates("string")
-
-    compared = written(docs.join(compared, docs.doc_id == compared.in_doc).select("doc_id", "text", "stretches")
-                       .mapInPandas(strings, f"string long, doc_id {id_type}, first int"), "strings")
-    earliest = compared.groupBy("string").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    single = compared.join(earliest, "string").where("doc_id > owner").select("doc_id", "first", F.lit(1).alias("count"))
-    marks = whole.unionByName(single).groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list(F.struct("first", "count")).alias("marks"))
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                first, _, count = _placed(places)
+                starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                string = Hashes(text.encode()).of(starts, starts + length)
+                yield table(doc_id, string, string, _place(starts, 0 * starts, 0 * starts + 1))
+
+    def with_places(places: DataFrame) -> DataFrame:
+        # In text order: of a string's places in one document the first must be kept, the others repeat it.
+        listed = places.groupBy(F.col("doc_id").alias("in_doc")).agg(F.sort_array(F.collect_list("place")).alias("places"))
+        return docs.join(listed, docs.doc_id == listed.in_doc).select("doc_id", "text", "places")
+
+    named = docs.where("doc_id is not null")
+    whole, mixed = _compare(_repeated(named.mapInPandas(anchors, schema)))
+    part, mixed = _compare(_repeated(with_places(mixed).mapInPandas(pieces, schema)))
+    single, _ = _compare(_repeated(with_places(mixed).mapInPandas(strings, schema)))
+    marks = (whole.unionByName(part).unionByName(single).groupBy(F.col("doc_id").alias("in_doc"))
+             .agg(F.collect_list("place").alias("marks")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,12 +192,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 edges = np.zeros(len(data) + 1, np.int64)
                 if len(data) >= length:
                     hashes = Hashes(data)
-                    again = _repeats_inside(hashes, length, _stretches(hashes, length)[2])
+                    again = _repeats_inside(hashes, length, _stretches(hashes, length)[0])
                     np.add.at(edges, again, 1)
                     np.add.at(edges, again + length, -1)
-                for x in marked if marked is not None else ():
-                    edges[x["first"]] += 1
-                    edges[x["first"] + x["count"] + length - 1] -= 1
+                if marked is not None:
+                    first, _, count = _placed(marked)
+                    np.add.at(edges, first, 1)
+                    np.add.at(edges, first + count + length - 1, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))

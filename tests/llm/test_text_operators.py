@@ -101,8 +101,12 @@ def test_components_of_a_chain(spark):
     assert dict(components.components(links).collect()) == {**{k: 1 for k in range(1, 13)}, 20: 20, 30: 20}
 
 
-def test_repeated_passages(docs):
-    docs = docs.where("doc_id is not null")
+def test_repeated_passages(spark, docs):
+    # Random words joined in random order: short passages that recur in and across documents, in changing company.
+    random = np.random.default_rng(5)
+    parts = ["".join(random.choice(list("abcdefgh "), n)) for n in (40, 60, 100, 101, 107, 130)]
+    mixed = [(1000 + k, "".join(random.choice(parts, 12))) for k in range(60)]
+    docs = docs.where("doc_id is not null").select("doc_id", "text").unionByName(spark.createDataFrame(mixed, "doc_id long, text string"))
     seen, expected = set(), {}
     for i, t in sorted(rows_of(docs)):
         data = t.encode()
