@@ -183,8 +183,8 @@ def _link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     those that shingles found in no other open document already keep apart.
     """
     spark = members.sparkSession
-    links = tried = spark.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
-    grouped = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    tried = spark.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
+    grouped = tried.select(F.col("a").alias("id"), F.col("b").alias("component"))
     for turn, centres in enumerate([*CENTRES, None]):
         if turn == 1:
             members = written(members.join(mixed, "band").join(_common_sizes(members.join(mixed, "band"), sets, percent), "id"), "bands")
@@ -204,9 +204,9 @@ def _link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         pairs = written(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
-        links = written(links.unionByName(_linked(pairs, sets, percent)), "links")
         tried = tried.unionByName(pairs)
-        grouped = components(links)
+        known = grouped.select(F.col("id").alias("a"), F.col("component").alias("b"))  # stands for all links found before
+        grouped = components(known.unionByName(_linked(pairs, sets, percent)))
     return grouped
 
 
