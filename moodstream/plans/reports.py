@@ -464,3 +464,56 @@ def subscription_redelivery_report(messages: DataFrame) -> DataFrame:
 
 def subscription_redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscription_redelivery_report(Tables(spark, tables_dir).pubsub_messages())
+
+
+# ------------------------------------------------------- topics and backlog --
+
+TOPIC = r"(?:^|\p{IsWhite_Space})([#@][\p{L}\p{Nd}_][\p{L}\p{Nd}_\p{M}]*)"
+
+
+def topic_sentiment(results: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Posts, mean score and labels per day and hashtag or mentioned account.
+
+    A post counts once for each of its topics, compared in lower case.
+    """
+    topics = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TOPIC), F.lit(1)), lambda t: F.lower(t)))
+    score = F.col("sentiment_score")
+    return (results.select("event_date", "sentiment_score", F.explode(topics).alias("topic"))
+                   .groupBy("event_date", "topic")
+                   .agg(F.count(F.lit(1)).alias("posts"), F.avg(score).alias("mean_score"),
+                        count_label(score, "positive", threshold).alias("positive"),
+                        count_label(score, "negative", threshold).alias("negative")))
+
+
+def topic_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_sentiment(_results(spark, tables_dir))
+
+
+def backlog_by_hour(results: DataFrame) -> DataFrame:
+    """Posts waiting at the start of each hour, and the most that waited at once in it.
+
+    A post waits from its earliest event time until it was first processed.
+    Arrivals and departures are summed within each minute first, so only one row
+    per minute takes part in the running total over all time.
+    """
+    waits = (results.groupBy("id").agg(F.min("timestamp").alias("start"), F.min("processed_at").alias("end"))
+                    .where("end > start"))
+    moves = waits.select(F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")),
+                                           F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))).alias("m")).select("m.*")
+    span = waits.agg(utc_hour(F.min("start")).alias("first"), F.max("end").alias("last"))
+    hours = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("at"), F.lit(0).alias("n"))
+    instants = moves.unionByName(hours).groupBy("at").agg(F.sum("n").alias("n"))
+    minute = F.floor(F.unix_micros("at") / (60 * MICROS_PER_SECOND))
+    inside = instants.withColumn("minute", minute).withColumn(
+        "waiting", F.sum("n").over(Window.partitionBy("minute").orderBy("at")))
+    minutes = inside.groupBy("minute").agg(F.min("at").alias("at"), F.sum("n").alias("net"), F.max("waiting").alias("most"),
+                                           F.min_by("waiting", "at").alias("first"))
+    before = F.coalesce(F.sum("net").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (minutes.withColumn("before", before).groupBy(utc_hour(F.col("at")).alias("hour"))
+                   .agg(F.min_by(F.col("before") + F.col("first"), "minute").alias("at_start"),
+                        F.max(F.col("before") + F.col("most")).alias("peak"))
+                   .where("peak > 0"))
+
+
+def backlog_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog_by_hour(_results(spark, tables_dir))

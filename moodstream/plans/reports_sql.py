@@ -234,6 +234,27 @@ SELECT msg_partition, records, records / sum(records) OVER () AS share, keyed_re
 FROM per_partition
 """
 
+TOPIC_SENTIMENT_SQL = r"""
+WITH topics AS (
+  SELECT event_date, sentiment_score AS s, unnest(list_distinct(list_transform(regexp_extract_all(text,
+    '(?:^|[\x09-\x0D \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])([#@][\p{L}\p{Nd}_][\p{L}\p{Nd}_\p{M}]*)',
+    1), lambda x: lower(x)))) AS topic
+  FROM sentiment_results)
+SELECT event_date, topic, count(*) AS posts, avg(s) AS mean_score, count(*) FILTER (s > 0.05) AS positive,
+       count(*) FILTER (s < -0.05) AS negative
+FROM topics GROUP BY ALL
+"""
+
+BACKLOG_BY_HOUR_SQL = """
+WITH waits AS (
+  SELECT min("timestamp") AS a, min(processed_at) AS b FROM sentiment_results GROUP BY id HAVING min(processed_at) > min("timestamp")),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(a)), max(b), INTERVAL 1 HOUR)) AS t FROM waits),
+moves AS (SELECT a AS t, 1 AS n FROM waits UNION ALL SELECT b, -1 FROM waits UNION ALL SELECT t, 0 FROM hours),
+running AS (SELECT t, sum(sum(n)) OVER (ORDER BY t) AS waiting FROM moves GROUP BY t)
+SELECT date_trunc('hour', t) AS hour, arg_min(waiting, t)::BIGINT AS at_start, max(waiting)::BIGINT AS peak
+FROM running GROUP BY 1 HAVING max(waiting) > 0
+"""
+
 ORACLE_SQL = {
     "label_results": LABEL_RESULTS_SQL,
     "daily_summary": DAILY_SUMMARY_SQL,
@@ -266,4 +287,6 @@ ORACLE_SQL = {
     "expire_old_partitions": EXPIRE_OLD_PARTITIONS_SQL,
     "load_lexicon": LOAD_LEXICON_SQL,
     "broker_partition_skew": BROKER_PARTITION_SKEW_SQL,
+    "topic_sentiment": TOPIC_SENTIMENT_SQL,
+    "backlog_by_hour": BACKLOG_BY_HOUR_SQL,
 }
