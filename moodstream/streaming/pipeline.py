@@ -54,10 +54,12 @@ class ResultsWriter:
 
     All rows of a micro-batch share one processing time, taken when the batch
     runs. With ``quarantine`` set, rows breaking the table's contract go there
-    with their reasons instead.
+    with their reasons instead. With ``scorer`` set, the batch is scored here.
     """
 
-    def __init__(self, table: str, stream: str, quarantine: str | None = None, audit: str | None = None):
+    def __init__(self, table: str, stream: str, quarantine: str | None = None, audit: str | None = None,
+                 scorer: Scorer | None = None):
+        self.scorer = scorer
         self.table = table
         self.stream = stream
         self.quarantine = quarantine
@@ -65,6 +67,8 @@ class ResultsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(self.stream, batch_id)
+        if self.scorer is not None:
+            batch = self.scorer.score(batch)
         stamped = batch.withColumn("processed_at", run_timestamp(dt.datetime.now(dt.timezone.utc)))
         if self.quarantine is None:
             write_results(as_results(stamped, F.col("processed_at")), self.table, tag)
@@ -101,8 +105,10 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
         source = source.withWatermark(*watermark)
     if dedupe_on:
         source = source.dropDuplicates(dedupe_on)
-    scored = score_stream(source, scorer, value)
-    writer = ResultsWriter(table, stream_tag(stream, checkpoint), quarantine, audit)
+    # A lexicon too large for the plan is joined, which needs a table: each micro-batch is one.
+    late = None if scorer.lexicon_in_plan else scorer
+    scored = score_stream(source, scorer, value) if late is None else posts_from_records(source, value)
+    writer = ResultsWriter(table, stream_tag(stream, checkpoint), quarantine, audit, late)
     sink = writer if on_batch is None else (lambda df, bid: on_batch(writer, df, bid))
     out = scored.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime=trigger)
