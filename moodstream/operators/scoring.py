@@ -187,13 +187,21 @@ class Scorer:
             raise ValueError("lexicon too large to ship with the plan; use score()")
         return sentiment_column(text, self.lexicon_lookup, self.modifier_lookup, self.rules)
 
-    def is_lexicon_word(self, low: Column) -> Column:
-        if self.lexicon_lookup is None:
-            raise ValueError("lexicon too large to ship with the plan")
-        return self.lexicon_lookup.contains(low)
-
-    def valence_of(self, low: Column) -> Column:
-        return self.lexicon_lookup.get(low)
+    def with_matches(self, df: DataFrame, text: str = "text", out: str = "matches") -> DataFrame:
+        """Adds the lower-cased tokens that are lexicon words, repeats kept."""
+        lows = F.transform(token_array(F.col(text)), lambda t: F.lower(t))
+        if self.lexicon_lookup is not None:
+            return df.withColumn(out, F.filter(lows, self.lexicon_lookup.contains))
+        texts = df.select(F.col(text).alias("_text")).where("_text is not null").distinct()
+        tokens = texts.select("_text", F.explode(F.transform(token_array(F.col("_text")), lambda t: F.lower(t))).alias("token"))
+        found = tokens.join(self.lexicon.select("token"), "token").groupBy("_text").agg(F.collect_list("token").alias(out))
+        return df.join(found, df[text] == found["_text"], "left").drop("_text").withColumn(out, F.coalesce(out, F.array()))
+
+    def with_valence(self, df: DataFrame, out: str) -> DataFrame:
+        """Adds the valence of the column ``token``, null for other words."""
+        if self.lexicon_lookup is not None:
+            return df.withColumn(out, self.lexicon_lookup.get(F.col("token")))
+        return df.join(self.lexicon.select("token", F.col("valence").alias(out)), "token", "left")
 
     def score(self, df: DataFrame, text: str = "text", out: str = "sentiment_score") -> DataFrame:
         """Adds the score column. No shuffle unless the lexicon must be joined.

@@ -46,8 +46,7 @@ def retrain_lexicon(results: DataFrame, scorer: Scorer, days: int = 30, as_of: d
     not_modifier = ~F.coalesce(scorer.modifier_lookup.contains(F.col("token")), F.lit(False))
     proposed = F.round(F.greatest(F.lit(-VALENCE_LIMIT),
                                   F.least(F.lit(VALENCE_LIMIT), F.col("mean_score") * F.lit(VALENCE_LIMIT))), 1)
-    return (per_token.where(not_modifier & ~F.col("token").endswith("n't"))
-                     .withColumn("current_valence", scorer.valence_of(F.col("token")))
+    return (scorer.with_valence(per_token.where(not_modifier & ~F.col("token").endswith("n't")), "current_valence")
                      .withColumn("proposed_valence", proposed)
                      .select("token", "posts", "mean_score", "current_valence", "proposed_valence"))
 
