@@ -25,6 +25,9 @@ ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?
 NAME_PARTS = re.compile(r"[a-z]+")
 
 SKIPPED = set("script style noscript template head title svg math textarea select iframe object canvas audio video".split())
+# Elements whose contents are plain characters up to their own closing tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
+SCRIPT_PARTS = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that a new one of the same row ends when they were left open.
@@ -79,6 +82,31 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     return found
 
 
+def _raw_end(page: str, tag: str, start: int) -> int:
+    """Where the closing tag of a raw element begins whose contents start at ``start``; -1 without one.
+
+    Inside a comment of a script, an inner script's closing tag ends only that one.
+    """
+    if tag == "script":
+        comment = inner = False
+        part = SCRIPT_PARTS.search(page, start)
+        while part:
+            after = part.end()
+            if part[0] == "<!--":
+                comment, after = True, after - 2  # its dashes may also end it
+            elif part[0] == "-->":
+                comment = inner = False
+            elif not part[1]:
+                inner = comment
+            elif inner:
+                inner = False
+            else:
+                return part.start()
+            part = SCRIPT_PARTS.search(page, after)
+    end = RAW[tag].search(page, start)
+    return end.start() if end else -1
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those that hold no text."""
     at = Element("")
@@ -93,13 +121,21 @@ def text_blocks(page: str) -> list[Block]:
                 blocks[-1].linked += sum(map(len, words))
             pieces.clear()
 
-    for match in MARKUP.finditer(page):
+    place, unclosed = 0, set()
+    while match := MARKUP.match(page, place):
+        place = match.end()
         closing, tag, attributes = match.groups()
         if tag is None:
             if not skip and match[0][:2] not in ("<!", "<?"):
                 pieces.append(match[0])
             continue
         tag = tag.lower()
+        if tag in RAW and not closing and not attributes.endswith("/") and tag not in unclosed:
+            end = _raw_end(page, tag, place)
+            if end < 0:
+                unclosed.add(tag)
+            else:
+                place = end
         if skip:
             if closing and tag == skip or skip == "head" and tag == "body":
                 skip = ""

@@ -187,6 +187,20 @@ def test_page_text():
     assert page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("raw", [
+    "<script>for(i=0;i<n;i++){f()}</script>",
+    "<script>s = '<!--'; if (a<b) f()</script>",
+    "<SCRIPT><!-- write('<script>f()</script>') --></SCRIPT >",
+    "<script><!--> f() </script>",
+    "<style>/* a<b ' */</style>",
+    "<textarea>a<b</textarea>",
+    "<script src='x'/>",
+])
+def test_contents_of_raw_elements_are_no_markup(raw):
+    page = f"<body><article><p>Text before the element.</p>{raw}<p>Text after the element.</p></article></body>"
+    assert page_text.main_text(page) == "Text before the element.\nText after the element."
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_cut_is_minimal(seed):
     random = np.random.default_rng(seed)
