@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules
-from moodstream.llm.inputs import read_table, same, written
+from moodstream.llm.inputs import read_table, written
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines that ten or more documents share go; so do documents of which nothing is left."""
-    done = line_dedup.drop_shared_lines(docs).select(F.col("doc_id").alias("cleaned"), F.col("text").alias("rest"))
-    rows = docs.join(done, same(docs.doc_id, done.cleaned)).where(F.btrim("rest", F.lit(line_dedup.BLANKS)) != "")
-    return rows.withColumn("text", F.col("rest")).withColumn("n_chars", F.char_length("rest").cast("long")).select(docs.columns)
+    done = line_dedup.drop_shared_lines(docs, whole=True).where(F.btrim("text", F.lit(line_dedup.BLANKS)) != "")
+    return done.select(F.col("document").withField("text", F.col("text")).withField("n_chars", F.char_length("text").cast("long")).alias("document")).select("document.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return Tables(spark, tables_dir).read(name)
 
 
-def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` only, so other columns can't clash; a null text is an empty one."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``text`` and the columns ``carried`` only, so others can't clash; a null text is an empty one."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried)
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:

@@ -20,15 +20,17 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(F.translate(text, UPPER, LOWER), "\n", -1), key)
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_docs: int = 10, whole: bool = False) -> DataFrame:
     """doc_id, text without lines found in at least ``min_docs`` rows of ``docs``, n_lines before, n_dropped.
 
     Lines compare without the blanks around them and without regard to the case
     of A-Z; blank lines always stay. A null or empty text has one empty line.
     Every row counts as a document of its own, also where ids repeat or are
-    null. A document that loses all its lines keeps an empty text.
+    null. A document that loses all its lines keeps an empty text. With
+    ``whole``, ``document`` holds all columns of the row as it was.
     """
-    docs = texts(docs)
+    carried = ["document"] if whole else []
+    docs = texts(docs.select("doc_id", "text", F.struct("*").alias("document")), carried=carried)
     in_docs = docs.select("doc_id", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line")).where("line != 0")
     shared = in_docs.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("line")
     # A document's own shared lines: no more of them than it has lines, however common they are.
@@ -41,7 +43,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     n_lines = F.size(lines)
     return rows.select("doc_id", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
                        n_lines.cast("long").alias("n_lines"),
-                       F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_dropped"))
+                       F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_dropped"), *carried)
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

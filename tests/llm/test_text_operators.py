@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moodstream.llm import (components, decontamination, encoding, language_model, line_dedup, near_duplicates, packing, page_text,
                             quality_rules, repeated_passages, token_counts, toxicity)
 
@@ -64,6 +65,13 @@ def test_line_dedup(docs):
     assert Counter(map(tuple, line_dedup.drop_shared_lines(docs, min_docs=3).collect())) == Counter(expected)
 
 
+def test_shared_lines_with_repeated_and_missing_ids(spark):
+    rows = [(None if k % 2 else 7, f"text {k}\nmenu", "en", f"s{k}", 0) for k in range(12)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.shared_lines(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((i, f"text {k}", "en", f"s{k}", len(f"text {k}")) for k, (i, *_) in enumerate(rows)), key=str)
+
+
 def test_quality_measures_and_ablation(docs):
     rows = quality_rules.ledger(docs)
     got = {r.doc_id: r for r in rows.collect()}
