@@ -1,11 +1,13 @@
 """Log-probability of texts under a class-based bigram model learnt from the corpus.
 
-Word counts cover every training text and stay in a table. Frequent words, and
-groups of rarer words with the same ending, are the units that exchange
-clustering assigns to classes; their bigram counts have a fixed maximum size.
-A text's probability is that of its classes, each given the one before, times
-that of each word in its class. Frequent words are looked up while a text is
-read; the others are joined to the table of counts.
+Exchange clustering first assigns the most frequent words, and groups of the
+others with the same ending, to classes; their bigram counts have a fixed
+maximum size. Each other word is then counted with the classes beside it, and
+moves to the class that suits these best. Counts and classes of all words stay
+in a table. A text's probability is that of its classes, each given the one
+before, times that of each word in its class. Frequent words are looked up
+while a text is read; the others are joined to the table. Only a word never
+seen has its class from its ending.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.llm.inputs import read_table, texts, written
@@ -26,6 +28,7 @@ END = b"\n"  # no word holds white space
 UNIT_WORDS = 512
 ENDINGS = 256
 CLASSES = 48
+SIDES = 2 * CLASSES
 KNOWN_WORDS = 100_000
 
 
@@ -35,8 +38,8 @@ def _words(text: str) -> list[bytes]:
     return words
 
 
-def _ending(word: bytes) -> int:
-    return UNIT_WORDS + zlib.crc32(word[-3:]) % ENDINGS
+def _bucket(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def unit_bigrams(docs: DataFrame, units: dict[bytes, int]) -> np.ndarray:
         found = np.zeros(size * size, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                ids = np.array([unit[w] if w in unit else _ending(w) for w in _words(text)], np.int64)
+                ids = np.array([unit[w] if w in unit else UNIT_WORDS + _bucket(w) for w in _words(text)], np.int64)
                 np.add.at(found, np.concatenate([[unit[END]], ids[:-1]]) * size + ids, 1)
         cells = np.flatnonzero(found)
         yield pd.DataFrame({"cell": cells, "n": found[cells]})
@@ -86,11 +89,12 @@ def unit_bigrams(docs: DataFrame, units: dict[bytes, int]) -> np.ndarray:
     return matrix.reshape(size, size)
 
 
+def _h(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 4) -> np.ndarray:
     """A class per unit: each unit in turn moves to where the bigram likelihood gains most."""
-    def h(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     size = len(bigrams)
     order = np.argsort(-bigrams.sum(axis=0), kind="stable")
     of = np.zeros(size, np.int64)
@@ -110,9 +114,9 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
             between[:, old] -= before
             between[old, old] -= own
             rows, columns, inside = between.sum(axis=1), between.sum(axis=0), np.diag(between)
-            gain = (h(between + after) - h(between)).sum(axis=1) + (h(between + before[:, None]) - h(between)).sum(axis=0)
-            gain += h(inside + after + before + own) - h(inside + after) - h(inside + before) + h(inside)
-            gain -= h(rows + after.sum() + own) - h(rows) + h(columns + before.sum() + own) - h(columns)
+            gain = (_h(between + after) - _h(between)).sum(axis=1) + (_h(between + before[:, None]) - _h(between)).sum(axis=0)
+            gain += _h(inside + after + before + own) - _h(inside + after) - _h(inside + before) + _h(inside)
+            gain -= _h(rows + after.sum() + own) - _h(rows) + _h(columns + before.sum() + own) - _h(columns)
             new = int(np.argmax(gain))
             between[new] += after
             between[:, new] += before
@@ -127,13 +131,161 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
 
 
 @dataclass
-class Model:
-    """Everything of bounded size that scoring needs; ``counts`` is the table of all words."""
+class Seed:
+    """Classes from exchange clustering: of the most frequent words, and of endings for all others."""
 
-    counts: DataFrame
-    known: dict[bytes, int]     # count of each frequent word
     units: dict[bytes, int]
-    class_of: np.ndarray        # per unit
+    endings: np.ndarray
+    between: np.ndarray  # how often each class follows each other one
+
+    def class_of(self, word: bytes) -> int:
+        cls = self.units.get(word)
+        return int(self.endings[_bucket(word)]) if cls is None else cls
+
+
+def seed_classes(docs: DataFrame, frequent: list[bytes]) -> Seed:
+    units = {w: k for k, w in enumerate(dict.fromkeys([END, *frequent[:UNIT_WORDS - 1]]))}
+    bigrams = unit_bigrams(docs, units)
+    class_of = exchange_classes(bigrams)
+    member = np.eye(CLASSES)[class_of]
+    return Seed({w: int(class_of[k]) for w, k in units.items()}, class_of[UNIT_WORDS:], member.T @ bigrams @ member)
+
+
+def count_neighbours(docs: DataFrame, frequent: list[bytes], seed: Seed) -> DataFrame:
+    """``word`` and ``cells``: how often each class stands beside it, at most two cells a class.
+
+    A cell is a count times ``SIDES`` plus the class after the word, or
+    ``CLASSES`` plus the class before it. A text's end is also its start.
+    """
+    classes = np.array([*[seed.class_of(w) for w in frequent], -1])
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, classes, seed))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, classes, seed = shared.value
+        number = {w: k for k, w in enumerate(frequent)}
+        often, rare = np.zeros(len(frequent) * SIDES, np.int32), Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = _words(text)
+                ids = np.array([number.get(w, -1) for w in words])
+                cls, other = classes[ids], np.flatnonzero(ids < 0)
+                cls[other] = [seed.class_of(words[k]) for k in other]
+                after, before = np.roll(cls, -1), np.roll(cls, 1) + CLASSES
+                here = ids >= 0
+                np.add.at(often, np.concatenate([ids[here] * SIDES + after[here], ids[here] * SIDES + before[here]]), 1)
+                for side in (after, before):
+                    rare.update(zip([words[k] for k in other], side[other].tolist()))
+                if len(rare) > 300_000:
+                    yield pd.DataFrame({"word": [w for w, _ in rare], "side": [s for _, s in rare], "n": rare.values()})
+                    rare = Counter()
+        if rare:
+            yield pd.DataFrame({"word": [w for w, _ in rare], "side": [s for _, s in rare], "n": rare.values()})
+        cells, names = np.flatnonzero(often), np.array([*frequent, None], object)
+        for start in range(0, len(cells), 100_000):
+            part = cells[start:start + 100_000]
+            yield pd.DataFrame({"word": names[part // SIDES], "side": part % SIDES, "n": often[part]})
+
+    return (texts(docs).select("text").mapInPandas(count, "word binary, side int, n long").repartition("word")
+            .groupBy("word", "side").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list(F.col("n") * SIDES + F.col("side")).alias("cells")))
+
+
+def best_classes(neighbours: DataFrame, seed: Seed) -> DataFrame:
+    """``word``, its count ``n`` and its class ``cls``.
+
+    The seed's own words keep their class. Each other one moves to where the
+    bigram likelihood gains most while all the rest stay as in the seed.
+    """
+    shared = neighbours.sparkSession.sparkContext.broadcast(seed)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seed = shared.value
+        beside = np.concatenate([seed.between.T, seed.between])  # by side and class
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                words, lists = whole["word"][start:start + 500], whole["cells"][start:start + 500]
+                sizes, cells = lists.map(len).to_numpy(), np.concatenate(lists.to_list())
+                first, rows = np.cumsum(sizes) - sizes, np.arange(len(words))
+                side, n = cells % SIDES, (cells // SIDES).astype(float)
+                total = np.add.reduceat(np.where(side >= CLASSES, n, 0), first)
+                old = np.array([seed.class_of(w) for w in words])
+
+                def gain(others: np.ndarray, at: np.ndarray, own: np.ndarray) -> np.ndarray:
+                    others[np.arange(len(own)), at] -= own
+                    others = np.maximum(others, 0)
+                    return _h(others + own[:, None]) - _h(others)
+
+                gains = np.add.reduceat(gain(beside[side], np.repeat(old, sizes), n), first, axis=0)
+                for axis in (0, 1):
+                    gains -= gain(np.tile(seed.between.sum(axis=axis), (len(rows), 1)), old, total)
+                best = [seed.units.get(w, int(k)) for w, k in zip(words, gains.argmax(axis=1))]
+                yield pd.DataFrame({"word": words.values, "n": total.astype(np.int64), "cls": best})
+
+    return neighbours.mapInPandas(choose, "word binary, n long, cls int")
+
+
+def _others(found: list[tuple[int, list[bytes], np.ndarray]]) -> pd.DataFrame:
+    """The places of words with class -1, with the classes before and after, from each text's row, words and classes."""
+    at = [np.flatnonzero(cls < 0) for _, _, cls in found]
+    return pd.DataFrame({
+        "row": np.repeat([row for row, _, _ in found], [len(x) for x in at]),
+        "place": np.concatenate(at),
+        "word": pd.Series([words[k] for (_, words, _), x in zip(found, at) for k in x], dtype=object),
+        "before": np.concatenate([np.roll(cls, 1)[x] for (_, _, cls), x in zip(found, at)]),
+        "after": np.concatenate([np.roll(cls, -1)[x] for (_, _, cls), x in zip(found, at)])})
+
+
+def _with_classes(places: DataFrame, words: DataFrame, unseen: Column) -> DataFrame:
+    """``places`` with ``n`` and ``cls`` of their words, and ``before`` also where another such word stands there."""
+    found = places.join(words, "word", "left").withColumn("cls", F.coalesce("cls", unseen))
+    previous = F.lag("cls").over(Window.partitionBy("row").orderBy("place"))
+    return found.withColumn("before", F.when(F.col("before") < 0, previous).otherwise(F.col("before")))
+
+
+def class_bigrams(docs: DataFrame, words: DataFrame, known: pd.DataFrame) -> np.ndarray:
+    """How often each class follows each other one; ``known`` are the rows of ``words`` to look up while reading."""
+    shared = docs.sparkSession.sparkContext.broadcast((known["word"].to_list(), np.append(known["cls"], -1)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, classes = {w: k for k, w in enumerate(shared.value[0])}, shared.value[1]
+        pairs = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            found = []
+            for row, text in zip(batch["row"], batch["text"]):
+                words = _words(text)
+                cls = classes[[number.get(w, -1) for w in words]]
+                before = np.roll(cls, 1)
+                both = (cls >= 0) & (before >= 0)
+                np.add.at(pairs, before[both] * CLASSES + cls[both], 1)
+                found.append((row, words, cls))
+            if found:
+                yield _others(found).assign(times=1)
+        cells = np.flatnonzero(pairs)
+        yield pd.DataFrame({"row": -1 - cells, "place": -1, "word": pd.Series([None] * len(cells), dtype=object),
+                            "before": cells // CLASSES, "after": cells % CLASSES, "times": pairs[cells]})
+
+    rows = texts(docs).select("text", F.monotonically_increasing_id().alias("row"))
+    places = rows.mapInPandas(count, "row long, place int, word binary, before int, after int, times long")
+    found = _with_classes(places, words, F.lit(None).cast("int"))
+
+    def pair(one: str, two: str) -> Column:
+        return F.struct(F.col(one).alias("one"), F.col(two).alias("two"))
+
+    pairs = F.when(F.col("place") < 0, F.array(pair("before", "after"))).otherwise(F.array(pair("before", "cls"), pair("cls", "after")))
+    sums = (found.select(F.explode(pairs).alias("pair"), "times").where("pair.two >= 0")
+            .groupBy("pair.one", "pair.two").agg(F.sum("times").alias("n")).toPandas())
+    between = np.zeros((CLASSES, CLASSES))
+    between[sums["one"].astype(int), sums["two"].astype(int)] = sums["n"]
+    return between
+
+
+@dataclass
+class Model:
+    """Everything of bounded size that scoring needs; ``words`` is the table of all words."""
+
+    words: DataFrame            # word, n, cls
+    known: pd.DataFrame         # its rows for the end and the frequent words
+    endings: np.ndarray         # class of a word never seen, by its ending
     steps: np.ndarray           # log10 P(class | class before)
     tokens: int
     distinct: int
@@ -152,34 +304,39 @@ class Model:
 
 def train(docs: DataFrame) -> Model:
     """Learn a model from all texts of ``docs``; an empty table gives one that knows nothing but ends."""
-    counts = written(count_words(docs), "word-counts")
-    frequent = frequent_words(counts, KNOWN_WORDS)
-    known = {bytes(w): int(n) for w, n in zip(frequent["word"], frequent["n"])}
-    units = {w: k for k, w in enumerate(dict.fromkeys([END, *list(known)[:UNIT_WORDS - 1]]))}
-    bigrams = unit_bigrams(docs, units)
-    class_of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[class_of]
-    between = member.T @ bigrams @ member
-
-    spark = docs.sparkSession
-    in_units = spark.createDataFrame([(w, int(class_of[k])) for w, k in units.items()], "word binary, of_unit int")
-    classes = F.coalesce("of_unit", _class_of_ending(F.col("word"), class_of))
-    sums = (counts.join(F.broadcast(in_units), "word", "left").groupBy(classes.alias("cls"))
+    frequent = [bytes(w) for w in frequent_words(written(count_words(docs), "word-counts"), KNOWN_WORDS)["word"]]
+    seed = seed_classes(docs, frequent)
+    words = written(best_classes(count_neighbours(docs, frequent, seed), seed), "word-classes")
+    known = frequent_words(words, KNOWN_WORDS)
+    known["word"] = known["word"].map(bytes)
+    if END not in set(known["word"]):
+        end = words.where(F.col("word") == F.lit(END)).first()
+        known = pd.concat([known, pd.DataFrame({"word": [END], "n": [end.n if end else 0], "cls": [seed.units[END]]})], ignore_index=True)
+    known = known.astype({"n": np.int64, "cls": np.int64})
+    between = class_bigrams(docs, words, known)
+
+    sums = (words.groupBy("cls", _bucket_of(F.col("word")).alias("ending"))
             .agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
-                 F.count_if(F.col("n") == 2).alias("twice")).toPandas())
-    tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    tokens[sums["cls"]], words[sums["cls"]] = sums["n"], sums["words"]
+                 F.count_if(F.col("n") == 2).alias("twice")).toPandas().astype(np.int64))
+    tokens, distinct = (np.bincount(sums["cls"], sums[x], CLASSES) for x in ("n", "words"))
+    # A word never seen is most like those seen once.
+    alike = np.zeros((ENDINGS, CLASSES))
+    alike[sums["ending"], sums["cls"]] = sums["once"]
+    endings = np.where(alike.any(axis=1), alike.argmax(axis=1), seed.endings)
     once, twice = int(sums["once"].sum()), int(sums["twice"].sum())
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     share = (tokens + 1) / (tokens.sum() + CLASSES)
     weight = 5.0
     steps = np.log10((between + weight * share) / (between.sum(axis=1, keepdims=True) + weight))
-    return Model(counts, known, units, class_of, steps, int(tokens.sum()), int(words.sum()), discount, np.maximum(tokens, 1), np.maximum(words, 1))
+    return Model(words, known, endings, steps, int(tokens.sum()), int(distinct.sum()), discount, np.maximum(tokens, 1), np.maximum(distinct, 1))
+
+
+def _bucket_of(word: Column) -> Column:
+    return (F.crc32(F.substring(word, -3, 3)) % ENDINGS).cast("int")
 
 
-def _class_of_ending(word: Column, class_of: np.ndarray) -> Column:
-    endings = F.array(*[F.lit(int(x)) for x in class_of[UNIT_WORDS:]])
-    return F.get(endings, (F.crc32(F.substring(word, -3, 3)) % ENDINGS).cast("int"))
+def _listed(values: np.ndarray, at: Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'{x!r}D' for x in values.ravel().tolist())})"), at)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -188,47 +345,47 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     The end of a text counts as a token, so a null or empty text has one.
     ``base_score`` is that of a unigram model with one added to each count.
     """
-    spark = docs.sparkSession
     rows = texts(docs).withColumn("row", F.monotonically_increasing_id())
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    n = np.array([*model.known.values(), 0], np.float64)
-    unit_of = np.array([*[model.units[w] if w in model.units else _ending(w) for w in model.known], 0], np.int64)
-    shared = spark.sparkContext.broadcast((list(model.known), unit_of, model.base(n), model.in_class(n, model.class_of[unit_of]),
-                                           model.class_of, model.steps, model.class_of[model.units[END]]))
+    n, cls = model.known["n"].to_numpy(), model.known["cls"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((model.known["word"].to_list(), np.append(cls, -1), n > 0, model.base(n), model.in_class(n, cls), model.steps))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, unit, base, inside, class_of, steps, end = shared.value
+        known, classes, seen, base, inside, steps = shared.value
         number = {w: k for k, w in enumerate(known)}
         for batch in batches:
-            parts, sums = [], []
+            found, sums = [], []
             for row, text in zip(batch["row"], batch["text"]):
                 words = _words(text)
                 ids = np.array([number.get(w, -1) for w in words])
-                other = np.flatnonzero(ids < 0)
-                units = unit[ids]
-                units[other] = [_ending(words[k]) for k in other]
-                cls = class_of[units]
-                here = ids[ids >= 0]
-                sums.append((len(words), len(here), base[here].sum(), inside[here].sum() + steps[np.append(end, cls[:-1]), cls].sum()))
-                rare = Counter(words[k] for k in other)
-                parts.append(pd.DataFrame({"row": row, "word": rare.keys(), "times": rare.values()}))
-            whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base_score", "score"])
-            whole["doc_id"], whole["row"] = batch["doc_id"].values, batch["row"].values
-            whole["word"] = [END + str(x).encode() for x in whole["row"]]  # in no table; spreads these rows over the join
-            yield pd.concat([whole, *parts])[["row", "word", "times", "doc_id", "n_tokens", "n_known", "base_score", "score"]]
-
-    schema = f"row long, word binary, times double, doc_id {id_type}, n_tokens double, n_known double, base_score double, score double"
-    found = rows.select("row", "doc_id", "text").mapInPandas(read, schema).join(model.counts, "word", "left")
-    n, times = F.coalesce("n", F.lit(0)), F.coalesce("times", F.lit(0.0))
-    cls = _class_of_ending(F.col("word"), model.class_of)
-    per_class = [F.get(F.array(*[F.lit(float(x)) for x in v]), cls) for v in (model.class_tokens, model.class_words)]
-    mass = F.when(n > 0, n - model.discount).otherwise(per_class[1] * model.discount)
-    found = found.select("row", "doc_id", "n_tokens",
-                         (F.coalesce("n_known", F.lit(0.0)) + F.when(n > 0, times).otherwise(0)).alias("n_known"),
-                         (F.coalesce("base_score", F.lit(0.0)) + times * F.log10((n + 1) / float(model.tokens + model.distinct + 1))).alias("base_score"),
-                         (F.coalesce("score", F.lit(0.0)) + times * F.log10(mass / per_class[0])).alias("score"))
+                cls, here = classes[ids], ids[ids >= 0]
+                before = np.roll(cls, 1)
+                both = (cls >= 0) & (before >= 0)
+                sums.append((len(words), seen[here].sum(), base[here].sum(), inside[here].sum() + steps[before[both], cls[both]].sum()))
+                found.append((row, words, cls))
+            if found:
+                whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base_score", "score"], dtype=float)
+                whole["doc_id"], whole["row"], whole["place"] = batch["doc_id"].values, batch["row"].values, -1
+                whole["word"] = [END + str(x).encode() for x in whole["row"]]  # in no table; spreads these rows over the join
+                whole["before"] = whole["after"] = 0
+                yield whole[names]
+                others = _others(found)
+                yield others.assign(doc_id=pd.Series([None] * len(others), dtype=object), n_tokens=0.0, n_known=0.0, base_score=0.0, score=0.0)[names]
+
+    schema = (f"row long, place int, word binary, before int, after int, doc_id {id_type}, "
+              "n_tokens double, n_known double, base_score double, score double")
+    names = ["row", "place", "word", "before", "after", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+    unseen = F.get(F.array(*[F.lit(int(x)) for x in model.endings]), _bucket_of(F.col("word")))
+    found = _with_classes(rows.select("row", "doc_id", "text").mapInPandas(read, schema), model.words, unseen)
+    n, cls = F.coalesce("n", F.lit(0)), F.col("cls")
+    mass = F.when(n > 0, n - model.discount).otherwise(_listed(model.class_words, cls) * model.discount)
+    steps = (_listed(model.steps, F.col("before") * CLASSES + cls)
+             + F.when(F.col("after") >= 0, _listed(model.steps, cls * CLASSES + F.col("after"))).otherwise(0.0))
+    more = {"n_known": F.when(n > 0, 1.0).otherwise(0.0), "base_score": F.log10((n + 1) / float(model.tokens + model.distinct + 1)),
+            "score": F.log10(mass / _listed(model.class_tokens, cls)) + steps}
+    sums = {x: F.sum(F.when(F.col("place") < 0, F.col(x)).otherwise(value)) for x, value in more.items()}
     return (found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").cast("long").alias("n_tokens"),
-                                     F.sum("n_known").cast("long").alias("n_known"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+                                     sums["n_known"].cast("long").alias("n_known"), sums["base_score"].alias("base_score"), sums["score"].alias("score"))
             .drop("row"))
 
 

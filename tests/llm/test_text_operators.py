@@ -162,6 +162,33 @@ def test_language_model(docs):
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    # Invented texts: words of two kinds in turn, with one ending, and too many for the lookup and the first clustering.
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 700)
+    random = np.random.default_rng(5)
+    rows = []
+    for k in range(400):
+        a, b = random.integers(0, 600, (2, 20))
+        rows.append((k, " ".join(f"the a{x}end is b{y}end" for x, y in zip(a, b))))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_model.train(table)
+    words = {bytes(r.word): (r.n, r.cls) for r in model.words.collect()}
+    texts = [[*t.encode().split(), language_model.END] for _, t in rows]
+    assert {w: n for w, (n, _) in words.items()} == Counter(w for t in texts for w in t)
+    first = set(model.known["word"][:language_model.UNIT_WORDS])
+    of_a, of_b = ({cls for w, (_, cls) in words.items() if w[:1] == x and w not in first} for x in (b"a", b"b"))
+    assert of_a and of_b and not of_a & of_b
+
+    pairs, classes = np.zeros((language_model.CLASSES,) * 2), [[words[w][1] for w in t] for t in texts]
+    for cls in classes:
+        np.add.at(pairs, ([cls[-1], *cls[:-1]], cls), 1)
+    assert (language_model.class_bigrams(table, model.words, model.known) == pairs).all()
+    got = {r.doc_id: r.score for r in language_model.score(table, model).collect()}
+    for k, (t, cls) in enumerate(zip(texts, classes)):
+        inside = model.in_class(np.array([words[w][0] for w in t]), np.array(cls))
+        assert math.isclose(got[k], inside.sum() + model.steps[[cls[-1], *cls[:-1]], cls].sum(), rel_tol=1e-9)
+
+
 def test_leaks(spark, docs):
     item = " ".join(f"q{k}" for k in range(20))
     edited = item.replace("q3 ", "").replace("q9", "changed")
