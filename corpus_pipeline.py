@@ -25,9 +25,16 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Lines that ten or more documents share go; so do documents of which nothing is left."""
-    done = line_dedup.drop_shared_lines(docs, whole=True).where(F.btrim("text", F.lit(line_dedup.BLANKS)) != "")
-    return done.select(F.col("document").withField("text", F.col("text")).withField("n_chars", F.char_length("text").cast("long")).alias("document")).select("document.*")
+    """Lines that ten or more documents share go, and so do blank documents.
+
+    One that has no other lines stays whole: it may have ten copies, of which
+    the next stage keeps one.
+    """
+    done = line_dedup.drop_shared_lines(docs, whole=True)
+    emptied = (F.btrim("text", F.lit(line_dedup.BLANKS)) == "") & (F.col("n_dropped") > 0)
+    rest = F.when(emptied, F.col("document.text")).otherwise(F.col("text"))
+    rows = done.where(F.btrim(rest, F.lit(line_dedup.BLANKS)) != "")
+    return rows.select(F.col("document").withField("text", rest).withField("n_chars", F.char_length(rest).cast("long")).alias("document")).select("document.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

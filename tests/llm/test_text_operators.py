@@ -65,6 +65,16 @@ def test_line_dedup(docs):
     assert Counter(map(tuple, line_dedup.drop_shared_lines(docs, min_docs=3).collect())) == Counter(expected)
 
 
+def test_texts_of_shared_lines_only_reach_near_duplicates(spark):
+    copied = "\n".join(f"line {k} of a text with many copies" for k in range(12))
+    rows = [*[(k, copied) for k in range(10)], (20, "of its own\nLINE 3 of a text with many copies"), (21, " \n")]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.shared_lines(spark, table, "")
+    assert kept.columns == table.columns
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {**{k: (copied, len(copied)) for k in range(10)}, 20: ("of its own", 10)}
+    assert {r.doc_id for r in corpus_pipeline.near_copies(spark, kept, "").collect()} == {0, 20}
+
+
 def test_shared_lines_with_repeated_and_missing_ids(spark):
     rows = [(None if k % 2 else 7, f"text {k}\nmenu", "en", f"s{k}", 0) for k in range(12)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
