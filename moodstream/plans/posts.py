@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodstream.functions.payload import parse_payload, with_event_time
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import RESULT_COLUMNS
+from moodstream.sources.broker import RECORD_KEY
 from moodstream.sources.tables import Tables
 
 
@@ -22,12 +23,16 @@ def scored_posts(records: DataFrame, scorer: Scorer, value: str = "value") -> Da
     return scorer.score(posts_from_records(records, value))
 
 
-def as_results(scored: DataFrame, processed_at: Column) -> DataFrame:
-    """Rows in the results table's shape: the event time becomes ``timestamp``."""
+def as_results(scored: DataFrame, processed_at: Column, keep_source: bool = False) -> DataFrame:
+    """Rows in the results table's shape: the event time becomes ``timestamp``.
+
+    ``keep_source`` keeps the broker record's partition and offset, where there are any.
+    """
+    source = [c for c in RECORD_KEY if keep_source and c in scored.columns]
     return (scored.drop("timestamp")
                   .withColumnRenamed("event_time", "timestamp")
                   .withColumn("processed_at", processed_at)
-                  .select(*RESULT_COLUMNS))
+                  .select(*RESULT_COLUMNS, *source))
 
 
 _SCORERS: dict[tuple, Scorer] = {}

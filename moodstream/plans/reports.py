@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodstream.functions.labels import count_label, label_sentiment
 from moodstream.functions.timing import (MICROS_PER_SECOND, filter_day, floor_to, lag_seconds, utc_date,
                                         utc_hour)
+from moodstream.sinks.keyed import create_keyed_table, replace_partitions
 from moodstream.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2026, 12, 15)
@@ -199,13 +200,10 @@ FEATURES_DDL = ("user STRING, posts BIGINT, mean_score DOUBLE, positive BIGINT,
 def write_user_daily_features(features: DataFrame, table: str) -> None:
     """Keep the features as a table partitioned by event_date (rows sorted by
     user); recomputed days replace their partitions, other days stay."""
-    spark = features.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({FEATURES_DDL}) USING parquet PARTITIONED BY (event_date)")
+    create_keyed_table(features.sparkSession, table, FEATURES_DDL, "event_date")
     cols = [c.split(" ")[0] for c in FEATURES_DDL.split(", ")]
     out = features.select(*cols).hint("rebalance", "event_date").sortWithinPartitions("event_date", "user")
-    from moodstream.sinks.results import overwrite_mode
-    with overwrite_mode(spark, "dynamic"):
-        out.write.mode("overwrite").insertInto(table)
+    replace_partitions(out, table)
 
 
 def user_daily_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,9 @@ from moodstream.operators.scoring import Scorer
 from moodstream.plans.posts import as_results, scored_posts, scorer_for
 from moodstream.schemas import RESULT_COLUMNS
 from moodstream.session import fresh_name
-from moodstream.sinks.results import (BATCH_COLUMN, append_results, create_quarantine_table, create_results_table,
-                                      expire_partitions, materialize, overwrite_day, read_results, replace_all,
-                                      write_quarantine,
-                                      write_results)
+from moodstream.sinks.results import (create_quarantine_table, create_results_table, expire_partitions, materialize,
+                                      overwrite_day, quarantined, read_results, replace_all, write_results,
+                                      write_source_records)
 from moodstream.sources.broker import RECORD_KEY, distinct_records
 from moodstream.sources.tables import Tables
 
@@ -36,15 +35,19 @@ def run_timestamp(moment: dt.datetime | None = None) -> Column:
 
 # ----------------------------------------------------------------- backfill --
 
-def backfill_rows(archive: DataFrame, scorer: Scorer, processed_at: Column) -> DataFrame:
+def backfill_rows(archive: DataFrame, scorer: Scorer, processed_at: Column, keep_source: bool = False) -> DataFrame:
     """Results rows for archived records: one per distinct record (copies
     archived twice count once, producer retries at other offsets stay)."""
-    return as_results(scored_posts(distinct_records(archive), scorer), processed_at)
+    return as_results(scored_posts(distinct_records(archive), scorer), processed_at, keep_source)
 
 
-def backfill_from_archive(archive: DataFrame, scorer: Scorer, table: str, batch: str = "backfill") -> None:
-    """Replay the archive into ``table``. A rerun replaces its own partitions."""
-    write_results(backfill_rows(archive, scorer, run_timestamp()), table, batch)
+def backfill_from_archive(archive: DataFrame, scorer: Scorer, table: str) -> None:
+    """Replay the archive, or any slice of it, into ``table``.
+
+    Records already in the table, from a stream or an earlier backfill, have their rows replaced, also
+    after compaction. All other rows stay.
+    """
+    write_source_records(backfill_rows(archive, scorer, run_timestamp(), keep_source=True), table)
 
 
 def backfill_from_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +59,7 @@ def backfill_from_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rebuild_day_partition(archive: DataFrame, scorer: Scorer, table: str, day: dt.date = DEFAULT_DAY) -> None:
     """Re-score one event day from the archive and replace only that day."""
-    rows = backfill_rows(archive, scorer, run_timestamp()).where(F.col("event_date") == F.lit(day))
-    overwrite_day(rows, table, day, batch=f"rebuild-{day.isoformat()}")
+    overwrite_day(backfill_rows(archive, scorer, run_timestamp(), keep_source=True), table, day)
 
 
 def rebuild_day_partition_job(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -127,8 +129,7 @@ def rescore_history(spark: SparkSession, table: str, scorer: Scorer) -> DataFram
     changes = materialize(rescore(current.select(*RESULT_COLUMNS), scorer))
     new_scores = changes.select("id", F.col("new_score"))
     merged = (current.join(new_scores, "id", "left")
-                     .withColumn("sentiment_score", F.coalesce("new_score", "sentiment_score"))
-                     .select(*RESULT_COLUMNS, BATCH_COLUMN))
+                     .withColumn("sentiment_score", F.coalesce("new_score", "sentiment_score")))
     replace_all(merged, table)
     return changes
 
@@ -156,7 +157,7 @@ def upsert_candidates(records: DataFrame, scorer: Scorer, processed_at: Column)
     picked = (checked.groupBy("id").agg(first_valid.alias("f"))
                      .where(F.col("f").isNotNull())
                      .select("id", "f.*"))
-    return as_results(picked.drop("msg_ts", "msg_partition", "msg_offset"), processed_at)
+    return as_results(picked, processed_at, keep_source=True)
 
 
 def upsert_results_by_id(spark: SparkSession, records: DataFrame, scorer: Scorer, table: str) -> None:
@@ -166,7 +167,7 @@ def upsert_results_by_id(spark: SparkSession, records: DataFrame, scorer: Scorer
     """
     stored_ids = spark.table(table).select("id").distinct()
     new = upsert_candidates(records, scorer, run_timestamp()).join(stored_ids, "id", "left_anti")
-    append_results(materialize(new), table, f"upsert-{uuid.uuid4().hex[:12]}")
+    write_results(new, table, f"upsert-{uuid.uuid4().hex[:12]}")
 
 
 def upsert_results_by_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,14 +181,16 @@ def upsert_results_by_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- contracts --
 
 def validate_and_quarantine(records: DataFrame, scorer: Scorer, table: str, quarantine: str,
-                            batch: str = "validated", processed_at: Column | None = None) -> DataFrame:
+                            processed_at: Column | None = None) -> DataFrame:
     """Score and check records; valid rows go to ``table``, rejected rows to
-    ``quarantine`` with their reasons. Returns the checked rows (persisted)."""
+    ``quarantine`` with their reasons. Records checked before are replaced in both.
+    Returns the checked rows (persisted)."""
     processed_at = processed_at if processed_at is not None else run_timestamp()
     checked = enforce_contract(scored_posts(records, scorer), time_col="event_time")
     checked = checked.withColumn("processed_at", processed_at).persist()
-    write_results(as_results(checked.where(F.col("valid")), F.col("processed_at")), table, batch)
-    write_quarantine(checked.where(~F.col("valid")), quarantine, batch)
+    valid = as_results(checked.where(F.col("valid")), F.col("processed_at"), keep_source=True)
+    write_source_records(valid, table, checked)
+    write_source_records(quarantined(checked.where(~F.col("valid"))).drop("event_date"), quarantine, checked)
     return checked
 
 

@@ -19,12 +19,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "moodstream", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "moodstream", shuffle_partitions: int | None = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Without ``master`` or ``shuffle_partitions`` those of the submitted job stay.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -54,6 +60,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path, "exists")
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    _file_system(spark, path, "delete", True)
+
+
+def _file_system(spark: SparkSession, path: str, call: str, *args):
+    """Call the file system that Spark uses for ``path``, whether local or shared."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(place.getFileSystem(spark._jsc.hadoopConfiguration()), call)(place, *args)
+
+
 def fresh_name(prefix: str) -> str:
     """A new catalog table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodstream.sinks.results import materialize, overwrite_mode
+from moodstream.sinks.results import materialize
 
 
 def create_keyed_table(spark: SparkSession, name: str, ddl: str, partition: str) -> str:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({partition})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+              f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY ({partition})")
     return name
 
 
@@ -27,14 +28,12 @@ def merge_by_key(updates: DataFrame, name: str, key: list[str], partition: str)
     current = table.join(touched, table[partition].eqNullSafe(touched[partition]), "left_semi")
     kept = current.join(updates.select(*key), key, "left_anti")
     merged = materialize(kept.select(*cols).unionByName(updates.select(*cols)))
-    with overwrite_mode(spark, "dynamic"):
-        merged.write.mode("overwrite").insertInto(name)
+    merged.write.mode("overwrite").insertInto(name)
 
 
 def replace_partitions(updates: DataFrame, name: str) -> None:
     """Overwrite the partitions present in ``updates`` (one row per partition
     tables such as running daily totals)."""
     cols = updates.sparkSession.table(name).columns
-    with overwrite_mode(updates.sparkSession, "dynamic"):
-        updates.select(*cols).write.mode("overwrite").insertInto(name)
+    updates.select(*cols).write.mode("overwrite").insertInto(name)
 

@@ -1,73 +1,57 @@
 """The day-partitioned results table and the tables that sit beside it.
 
-The results table is a managed Parquet table partitioned by ``event_date``
-and then ``ingest_batch``, the write that produced the rows (a stream's
-micro-batch, a backfill, an upsert). Writes overwrite only their own
-(event_date, ingest_batch) partitions, so a replayed micro-batch or a rerun
-replaces what it wrote before instead of adding it twice. Inside a day,
-rows are range-partitioned and sorted by platform, then user.
+The results table is partitioned by ``event_date`` and then ``ingest_batch``,
+the write that produced the rows (a stream's micro-batch, a backfill, an
+upsert). A replayed micro-batch replaces what it wrote before. Backfills,
+compaction and rewrites replace partitions in one step (see
+:mod:`moodstream.sinks.published`). Each row names the broker record it came
+from, so a record that is processed again replaces its row, whichever job
+wrote it. Inside a day, rows are sorted by platform, then user.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import re
-from urllib.parse import unquote
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.schemas import RESULT_COLUMNS
+from moodstream.sinks.published import (BATCH_COLUMN, Part, create_published, drop_parts, insert, parts, replace,
+                                        replace_records, rows_in)
+from moodstream.sources.broker import RECORD_KEY
 
-BATCH_COLUMN = "ingest_batch"
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
+SOURCE_DDL = "msg_partition INT, msg_offset BIGINT"
 RESULTS_DDL = ("id STRING, user STRING, text STRING, platform STRING, timestamp TIMESTAMP, "
-               "sentiment_score DOUBLE, processed_at TIMESTAMP, event_date DATE, ingest_batch STRING")
-AUDIT_DDL = "msg_partition INT, msg_offset BIGINT, id STRING, valid BOOLEAN, reasons ARRAY<STRING>, ingest_batch STRING"
-QUARANTINE_DDL = ("msg_partition INT, msg_offset BIGINT, id STRING, user STRING, text STRING, platform STRING, "
-                  "timestamp TIMESTAMP, sentiment_score DOUBLE, processed_at TIMESTAMP, "
-                  "reasons ARRAY<STRING>, ingest_batch STRING")
-
-
-@contextlib.contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Run writes with the given partition overwrite mode, then restore it."""
-    before = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(OVERWRITE_MODE, before)
+               f"sentiment_score DOUBLE, processed_at TIMESTAMP, {SOURCE_DDL}, event_date DATE")
+AUDIT_DDL = f"{SOURCE_DDL}, id STRING, valid BOOLEAN, reasons ARRAY<STRING>"
+QUARANTINE_DDL = (f"{SOURCE_DDL}, id STRING, user STRING, text STRING, platform STRING, timestamp TIMESTAMP, "
+                  "sentiment_score DOUBLE, processed_at TIMESTAMP, reasons ARRAY<STRING>")
+# Writes of a stream end in the number of their micro-batch.
+MICRO_BATCH = re.compile(r"(.*)-(\d{12})")
 
 
 def create_results_table(spark: SparkSession, name: str) -> str:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({RESULTS_DDL}) USING parquet "
-              f"PARTITIONED BY (event_date, {BATCH_COLUMN})")
-    return name
+    return create_published(spark, name, RESULTS_DDL, ["event_date"])
 
 
 def create_quarantine_table(spark: SparkSession, name: str) -> str:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({QUARANTINE_DDL}) USING parquet "
-              f"PARTITIONED BY ({BATCH_COLUMN})")
-    return name
+    return create_published(spark, name, QUARANTINE_DDL, [])
 
 
 def create_audit_table(spark: SparkSession, name: str) -> str:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({AUDIT_DDL}) USING parquet PARTITIONED BY ({BATCH_COLUMN})")
-    return name
+    return create_published(spark, name, AUDIT_DDL, [])
 
 
 def write_audit(checked: DataFrame, name: str, batch: str) -> None:
     """Record the contract check of every record of write ``batch``."""
-    out = checked.select("msg_partition", "msg_offset", "id", "valid", "reasons", F.lit(batch).alias(BATCH_COLUMN))
-    with overwrite_mode(checked.sparkSession, "dynamic"):
-        out.write.mode("overwrite").insertInto(name)
+    insert(checked, name, batch)
 
 
 def read_results(spark: SparkSession, name: str) -> DataFrame:
-    """The table's rows in the results schema (the write tag left out)."""
+    """The table's rows in the results schema (source record and write left out)."""
     return spark.table(name).select(*RESULT_COLUMNS)
 
 
@@ -75,7 +59,7 @@ def clustered(rows: DataFrame) -> DataFrame:
     """Group rows by day for writing and sort each partition by day, platform,
     user. The rebalance hint lets adaptive execution split a hot day over
     several tasks and merge small days, without a sampling pass."""
-    keys = ["event_date", "platform", "user", "id"]
+    keys = [c for c in ("event_date", "platform", "user", "id") if c in rows.columns]
     return rows.hint("rebalance", "event_date").sortWithinPartitions(*keys)
 
 
@@ -94,139 +78,87 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_results(rows: DataFrame, name: str, batch: str) -> None:
-    """Write rows in the results schema as write ``batch``, replacing only the
-    (event_date, batch) partitions they fall in."""
-    out = clustered(rows.select(*RESULT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch)))
-    with overwrite_mode(rows.sparkSession, "dynamic"):
-        out.write.mode("overwrite").insertInto(name)
+    """Add rows in the results schema as write ``batch``; a replay replaces them."""
+    insert(clustered(rows), name, batch)
 
 
-def append_results(rows: DataFrame, name: str, batch: str) -> None:
-    """Append rows as write ``batch`` (for writes made idempotent by their own logic)."""
-    out = clustered(rows.select(*RESULT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch)))
-    out.write.mode("append").insertInto(name)
+def quarantined(rejected: DataFrame) -> DataFrame:
+    """Checked-and-rejected rows in the quarantine's schema."""
+    return rejected.drop("timestamp").withColumnRenamed("event_time", "timestamp")
 
 
 def write_quarantine(rejected: DataFrame, name: str, batch: str) -> None:
-    """Write checked-and-rejected rows with their reasons as write ``batch``
-    (replacing that write's earlier rows, so a replay adds nothing)."""
-    out = rejected.select("msg_partition", "msg_offset", "id", "user", "text", "platform",
-                          F.col("event_time").alias("timestamp"), "sentiment_score", "processed_at", "reasons",
-                          F.lit(batch).alias(BATCH_COLUMN))
-    with overwrite_mode(rejected.sparkSession, "dynamic"):
-        out.write.mode("overwrite").insertInto(name)
+    """Add checked-and-rejected rows with their reasons as write ``batch``; a replay replaces them."""
+    insert(quarantined(rejected), name, batch)
 
 
-def overwrite_day(rows: DataFrame, name: str, day: dt.date, batch: str) -> None:
-    """Replace every row of one event day (all of its writes) with ``rows``.
+def write_source_records(rows: DataFrame, name: str, records: DataFrame | None = None) -> None:
+    """Write rows that name their broker record, in place of the rows stored for these records.
 
-    The new rows are written first and the day's other writes dropped after, so
-    a write that fails loses nothing. Writes that began after this one stay.
+    ``records`` lists the records that were processed, where some gave no row.
     """
-    spark = rows.sparkSession
-    before = [(d, b) for d, b in partitions(spark, name) if d == day.isoformat() and b != batch]
-    _write_day(rows, name, day, batch)
-    drop_partitions(spark, name, before)
+    rows = clustered(rows) if "event_date" in rows.columns else rows
+    replace_records(rows, name, RECORD_KEY, records)
+
 
+def overwrite_day(rows: DataFrame, name: str, day: dt.date) -> None:
+    """Replace every row of one event day with those of ``rows``, at once.
 
-def _write_day(rows: DataFrame, name: str, day: dt.date, batch: str) -> None:
+    Rows that other jobs add to the day meanwhile stay.
+    """
     spark = rows.sparkSession
-    out = clustered(rows.where(F.col("event_date") == F.lit(day)).select(*RESULT_COLUMNS))
-    with overwrite_mode(spark, "dynamic"):
-        out.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("overwrite").insertInto(name)
+
+    def write(batch: str) -> list[Part]:
+        gone = [p for p in parts(spark, name) if p[0] == day.isoformat()]
+        insert(clustered(rows.where(F.col("event_date") == F.lit(day))), name, batch)
+        return gone
+    replace(spark, name, write)
 
 
 def replace_all(rows: DataFrame, name: str) -> None:
-    """Replace the whole table with ``rows`` (which carry their ingest_batch).
+    """Replace the whole table with ``rows``, which may be derived from it, at once."""
+    spark = rows.sparkSession
+
+    def write(batch: str) -> list[Part]:
+        gone = parts(spark, name)
+        insert(clustered(rows), name, batch)
+        return gone
+    replace(spark, name, write)
 
-    The rows are first checkpointed to the shared checkpoint folder, so the
-    table can be read and rewritten in one job. Partitions without new rows are
-    dropped after the write, so a write that fails loses nothing.
+
+def compact_days(spark: SparkSession, name: str, before: dt.date | None = None, min_writes: int = 2) -> list[str]:
+    """Merge the writes of each event day that has at least ``min_writes`` of them, rows unchanged.
+
+    A stream's many small files become few large ones, sorted by platform and user. Jobs may write meanwhile: what
+    they add stays, and each stream's newest micro-batch is left alone, as it may be replayed. ``before`` leaves later
+    days out. Repeating it changes nothing. Returns the days merged, in order.
     """
-    spark = rows.sparkSession
-    before = partitions(spark, name)
-    out = materialize(rows).select(*RESULT_COLUMNS, BATCH_COLUMN)
-    with overwrite_mode(spark, "dynamic"):
-        clustered(out).write.mode("overwrite").insertInto(name)
-    new = {(str(r.event_date), r[BATCH_COLUMN]) for r in out.select("event_date", BATCH_COLUMN).distinct().collect()}
-    drop_partitions(spark, name, [x for x in before if x not in new])
-
-
-_PARTITION = re.compile(r"event_date=([^/]*)/" + BATCH_COLUMN + r"=(.*)")
-
-
-def partitions(spark: SparkSession, name: str) -> list[tuple[str, str]]:
-    """(event_date, ingest_batch) of every partition, from the catalog (metadata only)."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-        m = _PARTITION.match(row[0])
-        if m:
-            out.append((unquote(m.group(1)), unquote(m.group(2))))
-    return out
-
-
-def drop_partitions(spark: SparkSession, name: str, gone: list[tuple[str, str]]) -> None:
-    """Drop (event_date, ingest_batch) partitions with their files; rows without a date stay."""
-    for day, batch in gone:
-        if re.fullmatch(r"\d{4}-\d\d-\d\d", day):
-            tag = batch.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (event_date = DATE'{day}', {BATCH_COLUMN} = '{tag}')")
-
-
-def compact_days(spark: SparkSession, name: str, before: dt.date, min_writes: int = 2) -> list[str]:
-    """Merge the writes of each closed day (event_date before ``before``) that
-    has at least ``min_writes`` of them into one write, so a stream's many
-    small per-batch partitions become a few large files. Rows are unchanged;
-    rerunning changes nothing. Days still receiving posts should stay open.
-    Returns the compacted days."""
-    writes: dict[str, list[str]] = {}
-    for day, batch in partitions(spark, name):
-        writes.setdefault(day, []).append(batch)
-    done = []
-    for day, batches in sorted(writes.items()):
-        try:
-            event_day = dt.date.fromisoformat(day)
-        except ValueError:
-            continue
-        if len(batches) < min_writes or event_day >= before:
-            continue
-        # Only the writes listed are merged and dropped: a post that arrives meanwhile stays.
-        listed = spark.table(name).where((F.col("event_date") == F.lit(event_day)) & F.col(BATCH_COLUMN).isin(batches))
-        merged = f"compacted-{day}"
-        _write_day(materialize(listed.select(*RESULT_COLUMNS)), name, event_day, merged)
-        drop_partitions(spark, name, [(day, x) for x in batches if x != merged])
-        done.append(day)
-    return done
+    writes = parts(spark, name)
+    newest: dict[str, int] = defaultdict(int)
+    numbered = {p: MICRO_BATCH.fullmatch(p[-1]) for p in writes}
+    for m in filter(None, numbered.values()):
+        newest[m[1]] = max(newest[m[1]], int(m[2]))
+    days = defaultdict(list)
+    for part, m in numbered.items():
+        if not (m and int(m[2]) == newest[m[1]]) and (before is None or part[0] is None or part[0] < before.isoformat()):
+            days[part[0]].append(part)
+    days = {day: found for day, found in days.items() if len(found) >= min_writes}
+
+    def write(batch: str) -> list[Part]:
+        gone = [part for found in days.values() for part in found]
+        insert(clustered(rows_in(spark, name, gone)), name, batch)
+        return gone
+    if days:
+        replace(spark, name, write)
+    return sorted(day or "" for day in days)
 
 
 def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, days: int = 90) -> list[str]:
-    """Drop the day partitions whose age at ``as_of`` is ``days`` or more.
+    """Drop the day partitions whose age at ``as_of`` is ``days`` or more, with their files.
 
-    Days after ``as_of`` stay; so does the partition of rows without a date.
-    Dropping a managed table's partitions deletes their files. Returns the
-    dropped days.
+    Days after ``as_of`` stay; so do rows without a date. Returns the dropped days.
     """
-    cutoff = as_of - dt.timedelta(days=days)
-    dropped = []
-    for day, batch in partitions(spark, name):
-        try:
-            event_day = dt.date.fromisoformat(day)
-        except ValueError:
-            continue
-        if event_day <= cutoff:
-            dropped.append((day, batch))
-    drop_partitions(spark, name, dropped)
-    return sorted({day for day, _ in dropped})
-
-
-def write_warehouse(stream: DataFrame, fmt: str, options: dict, checkpoint: str,
-                    trigger: str = "15 seconds", available_now: bool = False):
-    """Append each micro-batch to an external warehouse table through its
-    connector (for example a BigQuery connector with ``table`` and a staging
-    bucket). Exactly-once depends on the connector; the checkpoint keeps the
-    stream position."""
-    writer = stream.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    cutoff = (as_of - dt.timedelta(days=days)).isoformat()
+    old = [p for p in parts(spark, name) if p[0] is not None and p[0] <= cutoff]
+    drop_parts(spark, name, old)
+    return sorted({p[0] for p in old})

@@ -23,6 +23,7 @@ from moodstream.plans.posts import as_results, posts_from_records
 from moodstream.plans.tables import run_timestamp
 from moodstream.sinks.results import write_audit, write_quarantine, write_results
 from moodstream.sinks.topic import scored_messages
+from moodstream.streaming.redelivery import SeenMessages
 
 DEFAULT_TRIGGER = "15 seconds"
 
@@ -55,11 +56,13 @@ class ResultsWriter:
     All rows of a micro-batch share one processing time, taken when the batch
     runs. With ``quarantine`` set, rows breaking the table's contract go there
     with their reasons instead. With ``scorer`` set, the batch is scored here.
+    With ``seen`` set, messages received before are left out.
     """
 
     def __init__(self, table: str, stream: str, quarantine: str | None = None, audit: str | None = None,
-                 scorer: Scorer | None = None):
+                 scorer: Scorer | None = None, seen: SeenMessages | None = None):
         self.scorer = scorer
+        self.seen = seen
         self.table = table
         self.stream = stream
         self.quarantine = quarantine
@@ -67,14 +70,16 @@ class ResultsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(self.stream, batch_id)
+        if self.seen is not None:
+            batch = self.seen.first_deliveries(batch, tag)
         if self.scorer is not None:
             batch = self.scorer.score(batch)
         stamped = batch.withColumn("processed_at", run_timestamp(dt.datetime.now(dt.timezone.utc)))
         if self.quarantine is None:
-            write_results(as_results(stamped, F.col("processed_at")), self.table, tag)
+            write_results(as_results(stamped, F.col("processed_at"), keep_source=True), self.table, tag)
             return
         checked = enforce_contract(stamped, time_col="event_time").persist()
-        write_results(as_results(checked.where(F.col("valid")), F.col("processed_at")), self.table, tag)
+        write_results(as_results(checked.where(F.col("valid")), F.col("processed_at"), keep_source=True), self.table, tag)
         write_quarantine(checked.where(~F.col("valid")), self.quarantine, tag)
         if self.audit is not None:
             write_audit(checked, self.audit, tag)
@@ -85,14 +90,14 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
                  available_now: bool = False, stream: str = "scoring", quarantine: str | None = None,
                  audit: str | None = None,
                  on_batch: Callable[[Callable, DataFrame, int], None] | None = None,
-                 dedupe_on: list[str] | None = None, watermark: tuple[str, str] | None = None,
+                 seen: SeenMessages | None = None,
                  value: str = "value", spread_partitions: int | None = None) -> StreamingQuery:
     """Start the scoring stream from ``records`` into the results ``table``.
 
     ``checkpoint`` holds the stream position (one per sink). ``trigger`` is
     the micro-batch interval; ``available_now`` drains what is there and
-    stops (backfills and tests). ``dedupe_on`` with ``watermark`` drops
-    redelivered messages (state kept for the watermark's delay).
+    stops (backfills and tests). ``seen`` drops redelivered messages of a
+    subscription, however late they come.
     ``on_batch(writer, batch, batch_id)`` may wrap each batch write.
     Scoring is CPU-bound, so a micro-batch needs enough input partitions:
     prefer a splitting source (Kafka ``minPartitions``); ``spread_partitions``
@@ -101,14 +106,10 @@ def run_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint: str
     source = records
     if spread_partitions:
         source = source.repartition(spread_partitions)
-    if watermark is not None:
-        source = source.withWatermark(*watermark)
-    if dedupe_on:
-        source = source.dropDuplicates(dedupe_on)
     # A lexicon too large for the plan is joined, which needs a table: each micro-batch is one.
     late = None if scorer.lexicon_in_plan else scorer
     scored = score_stream(source, scorer, value) if late is None else posts_from_records(source, value)
-    writer = ResultsWriter(table, stream_tag(stream, checkpoint), quarantine, audit, late)
+    writer = ResultsWriter(table, stream_tag(stream, checkpoint), quarantine, audit, late, seen)
     sink = writer if on_batch is None else (lambda df, bid: on_batch(writer, df, bid))
     out = scored.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime=trigger)

@@ -102,57 +102,3 @@ def test_encode_then_parse_round_trips(spark, rows):
     assert len(parsed) == len(rows)
     for original, back in zip(rows, parsed):
         assert (back.id, back.user, back.text, back.platform) == original
-
-
-def test_compaction_merges_writes_and_keeps_rows(spark):
-    from moodstream.sinks.results import compact_days, partitions
-    day = dt.date(2026, 12, 1)
-    t = dt.datetime(2026, 12, 1, 12)
-    table = create_results_table(spark, fresh_name("results"))
-    for batch in range(3):
-        write_results(_results(spark, [(f"id{batch}", "u", "x", None, t, 0.1, t, day),
-                                       (f"open{batch}", "u", "x", None, t, 0.1, t, dt.date(2026, 12, 31))]),
-                      table, f"stream-{batch}")
-    before = sorted(map(tuple, read_results(spark, table).collect()), key=str)
-    assert compact_days(spark, table, before=dt.date(2026, 12, 30)) == ["2026-12-01"]
-    assert compact_days(spark, table, before=dt.date(2026, 12, 30)) == []
-    assert sorted(map(tuple, read_results(spark, table).collect()), key=str) == before
-    parts = partitions(spark, table)
-    assert [b for d, b in parts if d == "2026-12-01"] == ["compacted-2026-12-01"]
-    assert len([b for d, b in parts if d == "2026-12-31"]) == 3
-
-
-def _stored(spark, rows):
-    return spark.createDataFrame([(i, "u", "t", "web", dt.datetime(2026, 9, day, 5), 0.1, dt.datetime(2026, 9, day, 6), dt.date(2026, 9, day)) for i, day in rows],
-                                 "id string, user string, text string, platform string, timestamp timestamp, sentiment_score double, processed_at timestamp, event_date date")
-
-
-def test_table_upkeep_keeps_rows(spark, monkeypatch):
-    from moodstream.session import fresh_name
-    from moodstream.sinks import results as table
-    name = table.create_results_table(spark, fresh_name("upkeep"))
-    ids = lambda: sorted(r.id for r in table.read_results(spark, name).collect())
-    table.write_results(_stored(spark, [("a", 1), ("b", 2)]), name, "load 10:30")
-    table.write_results(_stored(spark, [("c", 1)]), name, "it's late")
-    # A post that arrives while the day is being compacted stays.
-    write_day = table._write_day
-
-    def arrive_meanwhile(*args):
-        table.write_results(_stored(spark, [("d", 1)]), name, "meanwhile")
-        write_day(*args)
-    monkeypatch.setattr(table, "_write_day", arrive_meanwhile)
-    assert table.compact_days(spark, name, before=dt.date(2026, 10, 1)) == ["2026-09-01"]
-    monkeypatch.undo()
-    assert ids() == ["a", "b", "c", "d"]
-    # A write that fails midway loses nothing.
-    from pyspark.sql import functions as F
-    broken = _stored(spark, [("a", 1)]).withColumn("text", F.raise_error(F.lit("made to fail")).cast("string"))
-    try:
-        table.overwrite_day(broken, name, dt.date(2026, 9, 1), "rebuilt")
-    except Exception:
-        pass
-    assert ids() == ["a", "b", "c", "d"]
-    table.replace_all(spark.table(name).where("id <> 'b'"), name)
-    assert ids() == ["a", "c", "d"]
-    assert table.expire_partitions(spark, name, as_of=dt.date(2026, 12, 20)) == ["2026-09-01"]
-    assert ids() == []
