@@ -232,10 +232,17 @@ class Scorer:
             self._built[text] = cached
         return cached
 
-    def _score_by_join(self, df: DataFrame, text: str, out: str) -> DataFrame:
+    def with_items(self, df: DataFrame, text: str = "text", out: str = "items") -> DataFrame:
+        """Adds each token's modifier kind, base valence and case, as :func:`sum_items` takes them."""
+        if self.lexicon_lookup is not None:
+            return df.withColumn(out, self._expressions(text)[0])
+        found = self._items_by_join(df, text).withColumnRenamed("_items", out)
+        return df.join(found, df[text].eqNullSafe(found["_text"]), "left").drop("_text")
+
+    def _items_by_join(self, df: DataFrame, text: str) -> DataFrame:
         # Distinct texts are exploded to tokens, joined to the lexicon on the
         # lower-cased token and regrouped per text (a group holds one text's
-        # tokens), then joined back. Adaptive execution splits hot texts.
+        # tokens). Adaptive execution splits hot texts.
         texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
         toks = texts.select("_text", F.posexplode(token_array(F.col("_text"))).alias("pos", "tok"))
         toks = toks.withColumn("low", F.lower("tok"))
@@ -246,8 +253,10 @@ class Scorer:
                         F.when(kind.isNull(), F.coalesce(F.col("lex_v"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("v"),
                         is_upper_token(F.col("tok")).alias("u"))
         grouped = joined.groupBy("_text").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-        items = F.transform("_items", lambda x: F.struct(x["k"].alias("k"), x["v"].alias("v"), x["u"].alias("u")))
-        sums = grouped.select("_text", sum_items(items, self.rules).alias("_sum"))
+        return grouped.select("_text", F.transform("_items", lambda x: F.struct(x["k"].alias("k"), x["v"].alias("v"), x["u"].alias("u"))).alias("_items"))
+
+    def _score_by_join(self, df: DataFrame, text: str, out: str) -> DataFrame:
+        sums = self._items_by_join(df, text).select("_text", sum_items(F.col("_items"), self.rules).alias("_sum"))
         return (df.join(sums, df[text].eqNullSafe(sums["_text"]), "left")
                   .withColumn(out, finish_score(F.col("_sum"), F.col(text), self.rules))
                   .drop("_text", "_sum"))
