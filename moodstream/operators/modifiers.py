@@ -15,17 +15,22 @@ def modifier_usage(posts: DataFrame, scorer: Scorer, modifiers_raw: DataFrame, t
     Each post is scored again for each of its modifier words, with the word keeping its place but
     modifying nothing. Words are those of ``modifiers_raw``, unused ones too, and all that end in n't.
     """
+    # Each item carries its word: an expression of the whole text inside a lambda would run for every token.
+    words = F.transform(token_array(F.col("text")), lambda t: F.lower(t))
     whole = scorer.with_items(posts.select(F.col(text).alias("text")), "text", "items")
-    whole = whole.withColumn("words", F.transform(token_array(F.col("text")), lambda t: F.lower(t)))
-    listed = F.filter(F.transform("items", lambda x, i: F.when(x["k"].isNotNull(), F.get("words", i))), lambda w: w.isNotNull())
-    used = whole.withColumn("used", listed).where(F.size("used") > 0)
-    used = used.withColumn("score", finish_score(sum_items(F.col("items"), scorer.rules), F.col("text"), scorer.rules))
-
-    single = used.select("*", F.explode(F.array_distinct("used")).alias("word"))
-    idle = F.transform("items", lambda x, i: F.when(F.get("words", i) == F.col("word"), F.struct(F.lit(None).cast("string").alias("k"), x["v"].alias("v"), x["u"].alias("u"))).otherwise(x))
-    single = single.withColumn("idle", idle)
-    change = F.abs(F.col("score") - finish_score(sum_items(F.col("idle"), scorer.rules), F.col("text"), scorer.rules))
-    changes = single.select("word", F.size(F.filter("used", lambda w: w == F.col("word"))).alias("occurrences"), change.alias("change"))
+    whole = whole.withColumn("items", F.zip_with("items", words, lambda x, w: F.struct(x["k"].alias("k"), x["v"].alias("v"), x["u"].alias("u"), w.alias("w"))))
+
+    def scored(df: DataFrame, items: str, out: str) -> DataFrame:
+        # The sum has a column of its own, as the score refers to it many times.
+        return df.withColumn("sum", sum_items(F.col(items), scorer.rules)).withColumn(out, finish_score(F.col("sum"), F.col("text"), scorer.rules))
+
+    used = F.transform(F.filter("items", lambda x: x["k"].isNotNull()), lambda x: x["w"])
+    # explode_outer, as a condition on the words before it would split every text twice.
+    single = scored(whole, "items", "score").select("text", "items", "score", F.explode_outer(F.array_distinct(used)).alias("word")).where("word IS NOT NULL")
+    idle = F.transform("items", lambda x: F.when(x["w"] == F.col("word"), x.withField("k", F.lit(None).cast("string"))).otherwise(x))
+    single = scored(single.withColumn("idle", idle), "idle", "other")
+    occurrences = F.size(F.filter("items", lambda x: x["w"] == F.col("word")))
+    changes = single.select("word", occurrences.alias("occurrences"), F.abs(F.col("score") - F.col("other")).alias("change"))
     usage = changes.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("posts"), F.count_if(F.col("change") > 0).alias("changed_posts"),
                                         F.avg(F.when(F.col("change") > 0, F.col("change"))).alias("mean_change"))
 
