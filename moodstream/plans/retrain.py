@@ -31,10 +31,11 @@ def retrain_lexicon(results: DataFrame, scorer: Scorer, days: int = 30, as_of: d
     Each post (the row per id that dedupe_results keeps) counts once per distinct token; the per-token
     sums are combined map-side, so frequent tokens never gather in one task.
     ``as_of`` defaults to the newest event day in the table (one small
-    aggregate); the filter on event_date prunes older partitions.
+    aggregate); the filter on event_date prunes older partitions. An empty table
+    proposes nothing.
     """
     if as_of is None:
-        as_of = results.agg(F.max("event_date")).first()[0]
+        as_of = results.agg(F.max("event_date")).first()[0] or dt.date.today()
     start = as_of - dt.timedelta(days=days - 1)
     window = results.where(F.col("event_date").between(F.lit(start), F.lit(as_of)))
     recent = dedupe_results(window).select("id", "text", "sentiment_score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,10 +62,21 @@ def write_topic_files(messages: DataFrame, path: str, checkpoint: str | None = N
     return None
 
 
-def republish_records(archive: DataFrame) -> DataFrame:
-    """Archived records as messages for their source partition, unchanged,
-    in offset order within each partition (one copy of records archived twice)."""
-    one = archive.dropDuplicates(["msg_partition", "msg_offset"])
-    return (one.select("msg_partition", "msg_offset", F.col("msg_key").alias("key"), "value")
-               .repartition("msg_partition")
-               .sortWithinPartitions("msg_partition", "msg_offset"))
+def republish_in_order(archive: DataFrame, send: Callable[[DataFrame], object], range_size: int = 1_000_000) -> None:
+    """Send archived records unchanged to their source partitions, in offset order, one copy each.
+
+    The records are laid out once by offset range, by as many tasks as there are ranges and
+    partitions. ``send`` then gets one range after another, in which each partition's records lie
+    ordered in one task. So a hot partition is prepared by many tasks and no task holds more than
+    ``range_size`` of its records; a lost executor costs a part of one range.
+    """
+    from moodstream.session import fresh_dir, remove_path
+    spark = archive.sparkSession
+    staged = fresh_dir(spark, "replay")
+    one = archive.dropDuplicates(["msg_partition", "msg_offset"]).withColumn("offset_range", F.expr(f"msg_offset div {range_size}"))
+    one.repartition("offset_range", "msg_partition").write.partitionBy("offset_range").parquet(staged)
+    rows = spark.read.schema(one.schema).parquet(staged)
+    for (number,) in sorted(rows.select("offset_range").distinct().collect()):
+        part = rows.where(F.col("offset_range") == number).select("msg_partition", "msg_offset", F.col("msg_key").alias("key"), "value")
+        send(part.repartition("msg_partition").sortWithinPartitions("msg_partition", "msg_offset"))
+    remove_path(spark, staged)

@@ -10,6 +10,7 @@ from moodstream.plans.posts import posts_from_records
 
 DELIVERY_COLUMNS = ["msg_partition", "msg_offset", "id", "msg_ts"]
 REMEMBERED = "id STRING, msg_ts TIMESTAMP"
+PROGRESS = "msg_partition INT, msg_ts TIMESTAMP"
 
 
 def first_deliveries(posts: DataFrame, remembered: DataFrame, memory: str = "1 hour") -> DataFrame:
@@ -32,19 +33,23 @@ def start_dedupe(records: DataFrame, out: str, checkpoint: str, memory: str = "1
 
     Each micro-batch is compared with the ids remembered from the ones before
     and replaces its own output when replayed. An id is released once the
-    slowest topic partition of a batch is ``memory`` past it, so a partition
-    that lags behind loses nothing. Two folders hold what is remembered, in turn.
+    slowest topic partition is ``memory`` past it, whether or not the batch has
+    records of that partition, so one that lags behind loses nothing. Two folders
+    each hold the ids and how far every partition has come, in turn.
     """
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         posts = posts_from_records(batch).select(*DELIVERY_COLUMNS).persist()
         try:
-            remembered = spark.createDataFrame([], REMEMBERED)
+            remembered, progress = spark.createDataFrame([], REMEMBERED), spark.createDataFrame([], PROGRESS)
             if batch_id:
                 remembered = spark.read.schema(REMEMBERED).parquet(f"{checkpoint}/ids-{(batch_id - 1) % 2}")
+                progress = spark.read.schema(PROGRESS).parquet(f"{checkpoint}/progress-{(batch_id - 1) % 2}")
             first_deliveries(posts, remembered, memory).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-            reached = posts.groupBy("msg_partition").agg(F.max("msg_ts").alias("ts")).agg(F.min("ts")).first()[0]
+            progress = progress.unionByName(posts.select("msg_partition", "msg_ts")).groupBy("msg_partition").agg(F.max("msg_ts").alias("msg_ts"))
+            progress.coalesce(1).write.mode("overwrite").parquet(f"{checkpoint}/progress-{batch_id % 2}")
+            reached = progress.agg(F.min("msg_ts")).first()[0]
             seen = remembered.unionByName(posts.where("id is not null").select("id", "msg_ts")).groupBy("id").agg(F.max("msg_ts").alias("msg_ts"))
             if reached is not None:
                 seen = seen.where(F.col("msg_ts") >= F.lit(reached) - F.expr(f"INTERVAL {memory}"))

@@ -21,6 +21,7 @@ from moodstream.operators.contract import enforce_contract
 from moodstream.operators.scoring import Scorer
 from moodstream.plans.posts import as_results, posts_from_records
 from moodstream.plans.tables import run_timestamp
+from moodstream.session import path_exists
 from moodstream.sinks.results import write_audit, write_quarantine, write_results
 from moodstream.sinks.topic import scored_messages
 from moodstream.streaming.redelivery import SeenMessages
@@ -125,11 +126,37 @@ def resume_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint:
     return run_pipeline(records, scorer, table, checkpoint, **kwargs)
 
 
-def scored_topic_messages(records: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score records and encode each as a (key, value) message for the output
-    topic: the broker key unchanged, the scored post as JSON without null
-    fields. On a stream the processing time is the micro-batch's."""
-    scored = score_stream(records, scorer)
+def scored_stream(records: DataFrame, scorer: Scorer, work: str, available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
+                  row_wise: bool = False) -> DataFrame:
+    """A stream of scored posts for further stream steps, with a lexicon of any size.
+
+    A lexicon that fits the plan is applied on the stream itself. A larger one has to be joined, which
+    takes a table: a query of its own scores each micro-batch into a file under the folder ``work``,
+    and the stream returned replays these batches one by one.
+    """
+    if scorer.lexicon_in_plan:
+        return score_stream(records, scorer, row_wise=row_wise)
+    posts = posts_from_records(records)
+    schema = posts.schema.add("sentiment_score", "double")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = f"{work}/posts/{batch_id:012d}"
+        # A replayed batch is there already, and may have been read.
+        if not path_exists(batch.sparkSession, f"{out}/_SUCCESS"):
+            scorer.score(batch).select(*schema.names).repartition(1).write.mode("overwrite").parquet(out)
+
+    records.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{work}/posts/none")
+    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
+    if available_now:
+        query.awaitTermination()
+    return records.sparkSession.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/posts/*")
+
+
+def scored_topic_messages(scored: DataFrame) -> DataFrame:
+    """Scored posts as (key, value) messages for the output topic: the broker
+    key unchanged, the post as JSON without null fields. On a stream the
+    processing time is the micro-batch's."""
     posts = (scored.drop("timestamp").withColumnRenamed("event_time", "timestamp")
                    .withColumn("processed_at", F.current_timestamp()))
     return scored_messages(posts, key="msg_key")

@@ -3,8 +3,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from moodstream.functions.payload import parse_payload
-from moodstream.sinks.topic import republish_records, scored_messages
+from moodstream.sinks.topic import republish_in_order, scored_messages
 from moodstream.sources.broker import kafka_records
 from moodstream.sources.files import read_files
 from moodstream.sources.subscription import as_messages
@@ -53,13 +55,16 @@ def test_scored_messages_omit_nulls_and_keep_the_key(spark):
 
 
 def test_republish_keeps_one_copy_in_offset_order(spark):
-    rows = [(0, 2, None, b"c"), (0, 1, b"k", b"b"), (0, 1, b"k", b"b"), (1, 5, None, None)]
-    df = spark.createDataFrame([(p, o, dt.datetime(2026, 12, 1), k, v) for p, o, k, v in rows],
+    # Partition 0 is the busy one; the record with offset 7 is archived twice.
+    rows = [(0, k, b"k" if k % 3 else None, str(k).encode()) for k in range(40)] + [(0, 7, b"k", b"7"), (1, 5, None, None), (1, 38, b"x", b"")]
+    df = spark.createDataFrame([(p, o, dt.datetime(2026, 12, 1), k, v) for p, o, k, v in reversed(rows)],
                                "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_key binary, value binary")
-    out = republish_records(df)
-    got = [(r.msg_partition, r.msg_offset, r.key, r.value) for r in out.collect()]
-    assert sorted(got, key=lambda r: (r[0], r[1])) == [(0, 1, b"k", b"b"), (0, 2, None, b"c"), (1, 5, None, None)]
-    for chunk in out.select("msg_partition", "msg_offset").rdd.glom().collect():
-        for source in {r.msg_partition for r in chunk}:
-            offsets = [r.msg_offset for r in chunk if r.msg_partition == source]
-            assert offsets == sorted(offsets)
+    sent = []
+    republish_in_order(df, lambda messages: sent.append(messages.select("*", F.spark_partition_id().alias("task")).collect()), range_size=10)
+    assert len(sent) == 4
+    for part in sent:
+        # One task sends a partition's records of one range.
+        assert all(len({r.task for r in part if r.msg_partition == p}) <= 1 for p in (0, 1))
+    got = [(r.msg_partition, r.msg_offset, r.key, r.value) for part in sent for r in part]
+    for source in (0, 1):
+        assert [r for r in got if r[0] == source] == sorted({r for r in rows if r[0] == source}, key=lambda r: r[1])

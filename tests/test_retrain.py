@@ -37,3 +37,10 @@ def test_retrain_matches_python(spark, data_root, folder):
         assert row.posts == len(sums[token])
         assert row.mean_score == pytest.approx(mean, abs=1e-9)
         assert row.proposed_valence == pytest.approx(max(-4.0, min(4.0, 4 * mean)), abs=0.0500001)
+
+
+def test_an_empty_table_proposes_nothing(spark, data_root):
+    from moodstream.plans.posts import scorer_for
+    from moodstream.sources.tables import Tables
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    assert retrain.retrain_lexicon(tables.sentiment_results().limit(0), scorer_for(tables)).count() == 0
