@@ -192,6 +192,7 @@ def periodic_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) ->
     A null, empty or blank text has no words, no runs and an empty ``collapsed``. Repeated
     ids and texts stay apart; an empty table gives an empty one. Only ``doc_id`` and ``text``
     are used. Time grows little faster than a text's length, and a text is held by one task.
+    A text in which more than 1.1 million different words occur ``min_repeats`` times each raises an error.
     """
     docs = texts(docs)
     run_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
