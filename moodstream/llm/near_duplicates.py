@@ -25,7 +25,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHINGLE = 5
 BANDS, ROWS = 48, 6  # a pair at 0.75 shares no band with probability 1e-4
 PLACES = 1 << 20
-CENTRES = (1, 8, 64)  # members of a band that the others are compared with, turn by turn
+CENTRES = (1, 8)  # members of a band that the others are compared with, turn by turn
+FEW = 20  # a shingle that at most so many documents hold is odd; a band of at most so many is small
+MAX_HOT = 100_000
+PARTS = 16
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -150,57 +153,112 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _common_sizes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """id, size and common, how many of its shingles another member has too, where that allows a link."""
+def _rarity(open_sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """How usual the shingles of the documents ``open_sets`` are.
+
+    The first table has id, size, usual (shingles that more than ``FEW`` of them
+    hold), parts (their numbers by a hash), odd (the others) and shared (odd ones
+    that another document holds too), without documents that can't link. The second lists the shared odd ones, id
+    and shingle.
+    """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
             ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "shingle"])
 
-    open_sets = sets.join(members.select("id").distinct(), "id")
-    id_type = sets.schema["id"].dataType.simpleString()
-    alone = (open_sets.mapInArrow(spread, f"id {id_type}, shingle long").groupBy("shingle")
-             .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone")))
-    sized = open_sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(alone, "id", "left")
-    return (sized.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-            .where(100 * F.col("common") >= percent * F.col("size")))
+    id_type = open_sets.schema["id"].dataType.simpleString()
+    each = open_sets.select("id", "shingles").mapInArrow(spread, f"id {id_type}, shingle long")
+    held = written(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingles")
+    # At most MAX_HOT shingles can hold so large a share each. Without them no shingle fills a task of the join.
+    total = held.agg(F.sum("n")).first()[0] or 0
+    hot = held.where((F.col("n") > FEW) & (F.col("n") > total / MAX_HOT)).select("shingle")
+    few = written(each.join(F.broadcast(hot), "shingle", "left_anti").join(held.where(F.col("n") <= FEW), "shingle").select("id", "shingle"), "odd-shingles")
+    usual = (each.join(F.broadcast(hot), "shingle", "left_anti").join(held.where(F.col("n") > FEW), "shingle", "left_semi")
+             .unionByName(each.join(F.broadcast(hot), "shingle", "left_semi"))
+             .groupBy("id").agg(*[F.count_if(F.pmod("shingle", F.lit(PARTS)) == k).alias(f"p{k}") for k in range(PARTS)]))
+    names = [f"p{k}" for k in range(PARTS)]
+    sized = (open_sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(usual, "id", "left")
+             .join(few.groupBy("id").agg(F.count("*").alias("shared")), "id", "left").fillna(0, [*names, "shared"])
+             .withColumn("usual", sum(map(F.col, names))))
+    return (sized.select("id", "size", "usual", (F.col("size") - F.col("usual")).alias("odd"), "shared", F.struct(*names).alias("parts"))
+            .where(100 * (F.col("usual") + F.col("shared")) >= percent * F.col("size")), few)
+
+
+def _could_link(a: str, b: str, common: Column, percent: int) -> Column:
+    """Whether two documents that have ``common`` odd shingles in common may be alike enough.
+
+    Of the usual ones, they have at most the smaller number of each part in common.
+    """
+    most = sum((F.least(F.col(f"{a}parts.p{k}"), F.col(f"{b}parts.p{k}")) for k in range(PARTS)), common)
+    return 100 * most >= percent * (F.col(a + "size") + F.col(b + "size") - most)
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _last_pairs(left: DataFrame, few: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of a band in different components that may still link.
+
+    Small bands give all their pairs. In a large one, most members are copies of
+    one text with edits of their own. Two of them either have an odd shingle in
+    common, which at most ``FEW`` documents hold, or must both be so close to the
+    usual text that hardly any is left outside its component.
+    """
+    parts = F.least(F.col("x.shared"), F.col("y.shared"))
+    apart = F.col("x.component") != F.col("y.component")
+    bands = left.groupBy("band").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+    left = written(left.join(bands, "band"), "open-bands")
+
+    small = left.where(F.col("n") <= FEW)
+    pairs = small.alias("x").join(small.alias("y"), "band").where("x.id < y.id").where(apart & _could_link("x.", "y.", parts, percent))
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
+    large = left.where(F.col("n") > FEW)
+    close = large.where(100 * F.col("usual") - percent * F.col("odd") >= percent * F.col("smallest"))
+    mixed = close.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    close = close.join(mixed.select("band", "low"), "band")
+    near = (close.where("component <> low").alias("x").join(close.alias("y"), "band")
+            .where(apart & _could_link("x.", "y.", F.lit(0), percent)).select(*_ordered("x.id", "y.id")))
 
-def _could_link(a: str, b: str, percent: int) -> Column:
-    """Whether two members would be alike enough if they shared all that either shares with anyone."""
-    shared = F.least(F.col(a + "common"), F.col(b + "common"))
-    return (100 + percent) * shared >= percent * (F.col(a + "size") + F.col(b + "size"))
+    odd = few.join(large.select("id", "component", "size", "parts").distinct(), "id")
+    alike = (odd.alias("x").join(odd.alias("y"), "shingle").where("x.id < y.id").where(apart)
+             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"), *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("size", "parts")])
+             .agg(F.count("*").alias("common")).where(_could_link("x_", "y_", F.col("common"), percent)).select("a", "b"))
+    return pairs.unionByName(near).unionByName(alike)
 
 
 def _link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all links between members of a band.
 
     Comparing every pair of a large group would grow with its square. So each
-    band first compares its members with one of them, then with a few drawn ones
-    where they are not in one component yet, which joins nearly all copies of a
-    text. Pairs still in different components after that are all compared, but for
-    those that shingles found in no other open document already keep apart.
+    band first compares its members with one of them, then with a few that have
+    the fewest odd shingles, where they are not in one component yet. That joins
+    nearly all copies of a text. Of the pairs still in different components after
+    that, all that may link are compared.
     """
     spark = members.sparkSession
     tried = spark.createDataFrame([], sets.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
     grouped = tried.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    few = None
     for turn, centres in enumerate([*CENTRES, None]):
         if turn == 1:
-            members = written(members.join(mixed, "band").join(_common_sizes(members.join(mixed, "band"), sets, percent), "id"), "bands")
+            still_open = members.join(mixed, "band")
+            rarity, few = _rarity(sets.join(still_open.select("id").distinct(), "id"), percent)
+            members = written(still_open.join(rarity, "id"), "bands")
         now = members.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
         if centres:
             draw = F.xxhash64("id", F.lit(turn))
-            could = _could_link("", "centre.", percent) if turn else F.lit(True)
+            order = [F.col("odd"), draw.alias("draw")] if turn else [draw.alias("draw")]
+            could = _could_link("", "centre.", F.least("shared", "centre.shared"), percent) if turn else F.lit(True)
             centre = (now.groupBy("band", F.pmod(draw, F.lit(centres)).alias("slot"))
-                      .agg(F.min(F.struct(draw.alias("draw"), *[c for c in now.columns if c != "band"])).alias("centre")))
+                      .agg(F.min(F.struct(*order, *[c for c in now.columns if c not in ("band", "odd")])).alias("centre")))
             pairs = (now.join(centre.join(mixed, "band"), "band").where("component <> centre.component").where(could)
-                     .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))
+                     .select(*_ordered("id", "centre.id")))
         else:
-            left = now.join(mixed, "band", "left_semi")
-            pairs = (left.alias("a").join(left.alias("b"), "band").where("a.id < b.id AND a.component <> b.component")
-                     .where(_could_link("a.", "b.", percent)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+            pairs = _last_pairs(now.join(mixed, "band", "left_semi"), few, percent)
         pairs = written(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue

@@ -1,5 +1,6 @@
 """Each text operator against a plain Python version on small texts with odd rows."""
 
+import itertools
 import math
 import re
 import zlib
@@ -114,6 +115,27 @@ def test_near_duplicates(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_of_a_much_edited_text(spark):
+    """Copies with edits of their own, some just too different from all others to be linked."""
+    random = np.random.default_rng(5)
+    base = [f"word{k}" for k in range(150)]
+    rows = []
+    for k in range(150):
+        words = list(base)
+        for at in random.choice(150, random.integers(1, 8), replace=False):
+            words[at] = f"edit{random.integers(6)}"
+        rows.append((k, " ".join(words)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for _, t in rows]
+    root = list(range(len(rows)))
+    for a, b in itertools.combinations(root[:], 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if x == high else x for x in root]
+    assert 3 < len(set(root)) < 100
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(1, 12)] + [(30, 20)], "a long, b long")
     assert dict(components.components(links).collect()) == {**{k: 1 for k in range(1, 13)}, 20: 20, 30: 20}
