@@ -167,22 +167,29 @@ def _rarity(open_sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
             ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "shingle"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.bincount(np.frombuffer(x, np.int64) % PARTS, minlength=PARTS) for x in batch.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "total"])
+
     id_type = open_sets.schema["id"].dataType.simpleString()
-    each = open_sets.select("id", "shingles").mapInArrow(spread, f"id {id_type}, shingle long")
-    held = written(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingles")
+    open_sets = open_sets.select("id", "shingles")
+    each = open_sets.mapInArrow(spread, f"id {id_type}, shingle long")
+    held = written(each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")), "shingles")
     # At most MAX_HOT shingles can hold so large a share each. Without them no shingle fills a task of the join.
     total = held.agg(F.sum("n")).first()[0] or 0
     hot = held.where((F.col("n") > FEW) & (F.col("n") > total / MAX_HOT)).select("shingle")
-    few = written(each.join(F.broadcast(hot), "shingle", "left_anti").join(held.where(F.col("n") <= FEW), "shingle").select("id", "shingle"), "odd-shingles")
-    usual = (each.join(F.broadcast(hot), "shingle", "left_anti").join(held.where(F.col("n") > FEW), "shingle", "left_semi")
-             .unionByName(each.join(F.broadcast(hot), "shingle", "left_semi"))
-             .groupBy("id").agg(*[F.count_if(F.pmod("shingle", F.lit(PARTS)) == k).alias(f"p{k}") for k in range(PARTS)]))
+    few = written(each.join(F.broadcast(hot), "shingle", "left_anti")
+                  .join(held.where(F.col("n").between(2, FEW)).select("shingle"), "shingle").select("id", "shingle"), "odd-shingles")
+    odd = few.withColumn("shared", F.lit(1)).unionByName(held.where("n = 1").select("id", "shingle", F.lit(0).alias("shared")))
     names = [f"p{k}" for k in range(PARTS)]
-    sized = (open_sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(usual, "id", "left")
-             .join(few.groupBy("id").agg(F.count("*").alias("shared")), "id", "left").fillna(0, [*names, "shared"])
-             .withColumn("usual", sum(map(F.col, names))))
-    return (sized.select("id", "size", "usual", (F.col("size") - F.col("usual")).alias("odd"), "shared", F.struct(*names).alias("parts"))
-            .where(100 * (F.col("usual") + F.col("shared")) >= percent * F.col("size")), few)
+    odd = written(odd.groupBy("id").agg(F.count("*").alias("odd"), F.sum("shared").alias("shared"),
+                                        *[F.count_if(F.pmod("shingle", F.lit(PARTS)) == k).alias(x) for k, x in enumerate(names)]), "odd-counts")
+    sized = open_sets.mapInArrow(count, f"id {id_type}, total array<long>").join(odd, "id", "left").fillna(0, ["odd", "shared", *names])
+    sized = sized.select("id", "odd", "shared", F.aggregate("total", F.lit(0).cast("long"), lambda x, y: x + y).alias("size"),
+                         F.struct(*[(F.col("total")[k] - F.col(x)).alias(x) for k, x in enumerate(names)]).alias("parts"))
+    sized = sized.withColumn("usual", F.col("size") - F.col("odd"))
+    return written(sized.where(100 * (F.col("usual") + F.col("shared")) >= percent * F.col("size")), "rarity"), few
 
 
 def _could_link(a: str, b: str, common: Column, percent: int) -> Column:
