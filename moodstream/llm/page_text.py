@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from moodstream.llm.inputs import read_table
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
-ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+# A quote opens a value only right after "="; a tag or value left open reaches to the end of the page.
+VALUE = r"""\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*"""
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:{VALUE})?)*)(?:>|\Z)|[^<]+|<", re.S)
+ATTRIBUTE = re.compile(rf"([a-zA-Z-]+)\s*(?:=\s*({VALUE}))?")
 NAME_PARTS = re.compile(r"[a-z]+")
 
 SKIPPED = set("script style noscript template head title svg math textarea select iframe object canvas audio video".split())
@@ -110,16 +112,19 @@ def _raw_end(page: str, tag: str, start: int) -> int:
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those that hold no text."""
     at = Element("")
-    blocks, links, skip = [Block(at)], 0, ""
+    blocks, link, skip = [Block(at)], None, ""  # link: the piece that an open link starts with
     pieces: list[str] = []
 
-    def end_piece() -> None:
-        if pieces:
-            words = html.unescape("".join(pieces)).split()
-            blocks[-1].words += words
-            if links:
-                blocks[-1].linked += sum(map(len, words))
-            pieces.clear()
+    def end_link() -> None:
+        nonlocal link
+        if link is not None:
+            blocks[-1].linked += sum(map(len, "".join(pieces[link:]).split()))
+        link = None
+
+    def end_block() -> None:
+        end_link()
+        blocks[-1].words += "".join(pieces).split()
+        pieces.clear()
 
     place, unclosed = 0, set()
     while match := MARKUP.match(page, place):
@@ -127,7 +132,7 @@ def text_blocks(page: str) -> list[Block]:
         closing, tag, attributes = match.groups()
         if tag is None:
             if not skip and match[0][:2] not in ("<!", "<?"):
-                pieces.append(match[0])
+                pieces.append(html.unescape(match[0]))
             continue
         tag = tag.lower()
         if tag in RAW and not closing and not attributes.endswith("/") and tag not in unclosed:
@@ -146,16 +151,15 @@ def text_blocks(page: str) -> list[Block]:
                 skip = tag
             continue
         if tag == "a":
-            end_piece()
-            links = 0 if closing else 1
+            end_link()
+            link = None if closing else len(pieces)
             continue
         if tag in INLINE:
             continue
         if tag == "br":
             pieces.append(" ")
             continue
-        end_piece()
-        links = 0
+        end_block()
         if closing:
             up = at
             while up is not None and up.tag != tag:
@@ -170,7 +174,7 @@ def text_blocks(page: str) -> list[Block]:
             blocks.append(Block(at))
         else:
             blocks[-1].element = at
-    end_piece()
+    end_block()
     return [x for x in blocks if x.words]
 
 

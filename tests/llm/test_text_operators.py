@@ -3,6 +3,7 @@
 import itertools
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -136,6 +137,23 @@ def test_near_duplicates_of_a_much_edited_text(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<p>See <a>the manual</a>, then (<a>this</a>) foo<a>bar</a>baz</p>", "See the manual, then (this) foobarbaz"),
+    ("<p>one <img alt='it's'> two</p><p>it's three</p>", "one two\nit's three"),
+    ('<p>go <a title=5" href=x>there</a> now</p>', "go there now"),
+    ('<p>a <a title="x > y" href = \'>\'>b</a> &lt;c&gt; 1 < 2</p>', "a b <c> 1 < 2"),
+])
+def test_page_text_around_links_and_stray_quotes(body, text):
+    assert page_text.main_text(f"<article>{body}</article>") == text
+
+
+@pytest.mark.parametrize("part", ['<a b="', "<a b='x", "<!", "<a b=", "<"])
+def test_page_text_of_unclosed_markup_takes_linear_time(part):
+    start = time.process_time()
+    assert page_text.main_text("<article><p>kept text</p>" + part * 80_000).startswith("kept text")
+    assert time.process_time() - start < 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(1, 12)] + [(30, 20)], "a long, b long")
     assert dict(components.components(links).collect()) == {**{k: 1 for k in range(1, 13)}, 20: 20, 30: 20}
