@@ -79,12 +79,14 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(counted)
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, whole: bool = False) -> DataFrame:
     """doc_id and the measurements that the rules read, one row per row of ``docs``.
 
     Words are runs of characters other than space and \\\\t to \\\\r. A null or empty text has none.
+    With ``whole``, ``document`` holds all columns of the row.
     """
-    docs = texts(docs)
+    carried = ["document"] if whole else []
+    docs = texts(docs.select("doc_id", "text", F.struct("*").alias("document")), carried=carried)
     text = F.col("text")
     words = F.filter(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " ", -1), lambda w: w != "")
     lines = F.split(text, "\n", -1)
@@ -95,13 +97,13 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": _let(full, F.size), "n_dup_lines": _let(full, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_capitals": F.char_length(text) - _without(text, UPPER), "n_exclamations": F.char_length(text) - _without(text, "!"),
     }
-    return docs.select("doc_id", *[value.cast("long").alias(name) for name, value in counts.items()])
+    return docs.select("doc_id", *[value.cast("long").alias(name) for name, value in counts.items()], *carried)
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, whole: bool = False) -> DataFrame:
     """``measure`` with ``failures``: bit k is set where the document fails rule k of ``RULES``."""
     bits = [F.when(F.expr(fails), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, (_, fails) in enumerate(RULES)]
-    return measure(docs).withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    return measure(docs, whole).withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
 def passes(policy: str = CURRENT) -> Column:
