@@ -3,7 +3,7 @@
 ``run`` applies the stages to the table ``documents``. Each takes the rows that
 the one before kept, and its own result is written before the next one reads it.
 All but the last return the columns of ``documents``. Rows without a doc_id can't be
-told apart, so the stages that drop whole documents keep them.
+told apart, so near duplicates and decontamination keep them.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from moodstream.llm.inputs import read_table, written
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that break a quality rule go."""
-    failed = quality_rules.ledger(docs).where(~quality_rules.passes()).select("doc_id")
-    return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
+    return quality_rules.ledger(docs, whole=True).where(quality_rules.passes()).select("document.*")
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
