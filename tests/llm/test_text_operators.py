@@ -77,6 +77,15 @@ def test_texts_of_shared_lines_only_reach_near_duplicates(spark):
     assert {r.doc_id for r in corpus_pipeline.near_copies(spark, kept, "").collect()} == {0, 20}
 
 
+def test_quality_stage_with_repeated_and_missing_ids(spark):
+    good = " ".join(f"Word{k}" for k in range(40)).lower() + "."
+    rows = [(1, good, "en", "a", 1), (1, "bad", "en", "b", 2), (None, good, "en", "c", 3), (None, None, "en", "d", 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.quality(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(r.source for r in kept.collect()) == ["a", "c"]
+
+
 def test_shared_lines_with_repeated_and_missing_ids(spark):
     rows = [(None if k % 2 else 7, f"text {k}\nmenu", "en", f"s{k}", 0) for k in range(12)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
