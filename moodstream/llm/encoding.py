@@ -14,13 +14,14 @@ import hashlib
 import json
 import os
 import re
-
-import numpy as np
+from array import array
+from collections.abc import Iterable, Iterator
 
 # A word with the space before it, white space up to the last of a run, that last one.
 PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 DISPUTED_SPACE = re.compile("[\x1c-\x1f\x85᠎​]")
 MAX_PARTS = 600_000  # about 120 MB
+BLOCK = 2_000_000  # characters encoded together; their parts take about 30 MB
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -61,27 +62,40 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
-    def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b""
+    def _parts(self, text: str) -> list[str] | None:
+        """Parts that can be encoded alone, or None where only the whole text can."""
         if not self.by_parts or any(x in text for x in self.special):
-            return self._encode([text])[0]
+            return None
         flat = text.replace("\n", " ")
         if " ".join(flat.split()) == flat:  # single spaces and line ends between words, nothing else
             parts = text.replace("\n", " \n").split(" ")
             parts[0] = "\r" + parts[0]
-        elif DISPUTED_SPACE.search(text):
-            return self._encode([text])[0]
-        else:
-            parts = ["\r" + x for x in PARTS.findall(text)]
-        found = list(map(self.known.get, parts))
-        if None in found:
-            self._learn({x for x, y in zip(parts, found) if y is None})
-            found = [y or self.known[x] for x, y in zip(parts, found)]
-        return b"".join(found)
+            return parts
+        return None if DISPUTED_SPACE.search(text) else ["\r" + x for x in PARTS.findall(text)]
+
+    def ids_of(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit numbers."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK:
+                yield from self._block(block)
+                block, size = [], 0
+        yield from self._block(block)
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        """Encode the new parts of all ``texts`` in one call, which costs less than one for each text."""
+        split = [self._parts(x) if x else [] for x in texts]
+        found = [None if parts is None else list(map(self.known.get, parts)) for parts in split]
+        self._learn({x for parts, ids in zip(split, found) if ids and None in ids for x, y in zip(parts, ids) if y is None})
+        for text, parts, ids in zip(texts, split, found):
+            if ids is None:
+                yield self._encode([text])[0]
+            else:
+                yield b"".join([y or self.known[x] for x, y in zip(parts, ids)] if None in ids else ids)
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts. A part stands for itself after ``\\r`` or with ``\\n``, else for a space and a word."""
@@ -91,5 +105,8 @@ class Encoder:
         plain = [x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in order]
         self.known.update(zip(order, self._encode(plain)))
 
+    def ids(self, text: str) -> bytes:
+        return next(self.ids_of([text]))
+
     def count(self, text: str) -> int:
         return len(self.ids(text)) // 4

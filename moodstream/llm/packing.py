@@ -42,8 +42,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: i
         encoder = encoder_for(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
-                ids = encoder.ids(text) + end
+            doc_ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            for doc_id, ids in zip(doc_ids, encoder.ids_of(batch["text"])):
+                ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % size or size, total + 1, size)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(memoryview(ids)[4 * a:4 * b]))
