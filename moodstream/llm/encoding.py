@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 # A word with the space before it, white space up to the last of a run, that last one.
 PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 DISPUTED_SPACE = re.compile("[\x1c-\x1f\x85᠎​]")
-MAX_PARTS = 600_000  # about 120 MB
+MAX_PARTS = 500_000  # in each of two dictionaries, together about 200 MB
 BLOCK = 2_000_000  # characters encoded together; their parts take about 30 MB
 
 _encoders: dict[str, "Encoder"] = {}
@@ -59,6 +59,7 @@ class Encoder:
                          and not parsed["model"].get("dropout"))
         self.special = [x["content"] for x in parsed.get("added_tokens") or ()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -99,9 +100,11 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts. A part stands for itself after ``\\r`` or with ``\\n``, else for a space and a word."""
-        if len(self.known) > MAX_PARTS:
-            self.known.clear()
-        order = list(parts)
+        if len(self.known) > MAX_PARTS:  # parts that still occur come back from the older dictionary
+            self.older, self.known = self.known, {}
+        again = {x: self.older[x] for x in parts if x in self.older}
+        self.known.update(again)
+        order = [x for x in parts if x not in again]
         plain = [x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in order]
         self.known.update(zip(order, self._encode(plain)))
 

@@ -43,6 +43,14 @@ def test_encoder_equals_library(tokenizer):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == expected.ids
 
 
+def test_encoder_with_full_dictionaries(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_PARTS", 5)
+    monkeypatch.setattr(encoding, "BLOCK", 40)
+    texts = [" ".join(f"word{n % k}" for n in range(9)) for k in (1, 3, 9, 2, 7, 3, 9)] + ["", "a  b"]
+    found = encoding.Encoder(encoding.read_definition(tokenizer)).ids_of(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode(tokenizer, x) for x in texts]
+
+
 def test_token_counts_and_store(spark, docs, tokenizer, tmp_path):
     store = str(tmp_path / "store")
     first = token_counts.count_tokens(docs, tokenizer, store, limit=100).collect()
