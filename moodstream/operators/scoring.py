@@ -72,7 +72,7 @@ def token_array(text: Column) -> Column:
 def is_upper_token(tok: Column, low: Column | None = None) -> Column:
     """At least one capital and no lower-case letter."""
     low = F.lower(tok) if low is None else low
-    return (F.upper(tok) == tok) & (low != tok)
+    return (low != tok) & (F.upper(tok) == tok)
 
 
 def modifier_kind(low: Column, modifiers: HashedLookup) -> Column:
@@ -93,28 +93,41 @@ def token_items(tokens: Column, lexicon: HashedLookup, modifiers: HashedLookup)
 
 def sum_items(items: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
     """Sum of rule-adjusted valences, before emphasis and normalisation."""
-    n_upper = F.size(F.filter(items, lambda x: x["u"]))
-    caps_differ = (n_upper > 0) & (n_upper < F.size(items))
     contrast_at = F.array_position(F.transform(items, lambda x: x["k"]), "contrast")
-    none = F.lit(None).cast("string")
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("i"), none.alias("k1"), none.alias("k2"),
-                    none.alias("k3"), caps_differ.alias("cd"), contrast_at.alias("c"))
-    scales = list(rules.distance_scales)
+    return sum_valences(valence_items(items), caps_differ(items), contrast_at, rules)
+
+
+def caps_differ(items: Column) -> Column:
+    """Some tokens are upper case, but not all."""
+    n_upper = F.size(F.filter(items, lambda x: x["u"]))
+    return (n_upper > 0) & (n_upper < F.size(items))
+
+
+def valence_items(items: Column) -> Column:
+    """The tokens that have a valence, each with its position ``i`` (from 1) and
+    the items of the three tokens before it, ``b1`` being the nearest. All others add nothing to the sum."""
+    def item(x: Column, i: Column) -> Column:
+        before = [F.get(items, i - d).alias(f"b{d}") for d in (1, 2, 3)]
+        return F.when(x["v"] != 0, F.struct(x["v"].alias("v"), x["u"].alias("u"), (i + 1).alias("i"), *before))
+    return F.filter(F.transform(items, item), lambda x: x.isNotNull())
+
+
+def sum_valences(valences: Column, caps: Column, contrast_at: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:
+    """The sum over :func:`valence_items`, given whether capitals count and the position of the contrast word (0: none)."""
+    zero = F.struct(F.lit(0.0).alias("s"), caps.alias("cd"), contrast_at.alias("c"))
 
     def step(acc: Column, x: Column) -> Column:
-        caps = F.when(acc["cd"] & x["u"], F.lit(rules.caps_boost)).otherwise(F.lit(0.0))
-        v = x["v"] + F.signum(x["v"]) * caps
-        for d in range(3):
-            v = _modify(v, acc[f"k{d + 1}"], scales[d], rules)
-        position = acc["i"] + 1
+        boost = F.when(acc["cd"] & x["u"], F.lit(rules.caps_boost)).otherwise(F.lit(0.0))
+        v = x["v"] + F.signum(x["v"]) * boost
+        for d, scale in enumerate(rules.distance_scales, 1):
+            v = _modify(v, x[f"b{d}"]["k"], scale, rules)
         weight = (F.when(acc["c"] == 0, F.lit(1.0))
-                   .when(position < acc["c"], F.lit(rules.before_contrast))
-                   .when(position > acc["c"], F.lit(rules.after_contrast))
+                   .when(x["i"] < acc["c"], F.lit(rules.before_contrast))
+                   .when(x["i"] > acc["c"], F.lit(rules.after_contrast))
                    .otherwise(F.lit(1.0)))
-        return F.struct((acc["s"] + v * weight).alias("s"), position.alias("i"), x["k"].alias("k1"),
-                        acc["k1"].alias("k2"), acc["k2"].alias("k3"), acc["cd"].alias("cd"), acc["c"].alias("c"))
+        return F.struct((acc["s"] + v * weight).alias("s"), acc["cd"].alias("cd"), acc["c"].alias("c"))
 
-    return F.aggregate(items, zero, step, lambda acc: acc["s"])
+    return F.aggregate(valences, zero, step, lambda acc: acc["s"])
 
 
 def _modify(v: Column, kind: Column, scale: float, rules: ValenceRules) -> Column:
@@ -124,7 +137,7 @@ def _modify(v: Column, kind: Column, scale: float, rules: ValenceRules) -> Colum
     add = (F.when(kind == "up", F.lit(rules.degree_step * scale))
             .when(kind == "down", F.lit(-rules.degree_step * scale))
             .otherwise(F.lit(0.0)))
-    return v * mult + F.signum(v) * add
+    return F.when(kind.isNull(), v).otherwise(v * mult + F.signum(v) * add)
 
 
 def finish_score(raw_sum: Column, text: Column, rules: ValenceRules = DEFAULT_RULES) -> Column:

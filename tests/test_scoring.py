@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodstream.functions.text import py_tokens
-from moodstream.operators.scoring import DEFAULT_RULES, Scorer, py_raw_sum
+from moodstream.operators.scoring import DEFAULT_RULES, Scorer, py_raw_sum, valence_items
 
 LEXICON = [("love", 3.2), ("amazing", 2.8), (":)", 2.0), ("good", 1.9), ("meh", -0.1), ("bad", -2.5)]
 MODIFIERS = [("very", "up"), ("slightly", "down"), ("not", "negator"), ("never", "negator"), ("but", "contrast")]
@@ -95,3 +95,13 @@ def test_python_engine_gives_the_same_scores(spark):
     got = _scores(spark, python, [t for t, _ in GOLDEN])
     for (text, want), score in zip(GOLDEN, got):
         assert score == pytest.approx(want, abs=1e-9), text
+
+
+def test_only_tokens_with_a_valence_are_walked(spark):
+    items = "array<struct<k:string,v:double,u:boolean>>"
+    row = [(None, 0.0, False), ("negator", 0.0, False), (None, 0.0, False), (None, 2.0, True), (None, 0.0, False)]
+    found = spark.createDataFrame([(row,), ([],), (None,)], f"items {items}").select(valence_items(F.col("items")).alias("x")).collect()
+    (good,) = found[0].x
+    assert (good.v, good.u, good.i) == (2.0, True, 4)
+    assert [b.k for b in (good.b1, good.b2, good.b3)] == [None, "negator", None]
+    assert [r.x for r in found[1:]] == [[], None]
