@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.operators.lexicon import MODIFIER_KINDS
-from moodstream.operators.scoring import Scorer, finish_score, sum_items, token_array
+from moodstream.operators.scoring import Scorer, caps_differ, finish_score, sum_valences, token_array, valence_items
 
 
 def modifier_usage(posts: DataFrame, scorer: Scorer, modifiers_raw: DataFrame, text: str = "text") -> DataFrame:
@@ -20,17 +20,25 @@ def modifier_usage(posts: DataFrame, scorer: Scorer, modifiers_raw: DataFrame, t
     whole = scorer.with_items(posts.select(F.col(text).alias("text")), "text", "items")
     whole = whole.withColumn("items", F.zip_with("items", words, lambda x, w: F.struct(x["k"].alias("k"), x["v"].alias("v"), x["u"].alias("u"), w.alias("w"))))
 
-    def scored(df: DataFrame, items: str, out: str) -> DataFrame:
-        # The sum has a column of its own, as the score refers to it many times.
-        return df.withColumn("sum", sum_items(F.col(items), scorer.rules)).withColumn(out, finish_score(F.col("sum"), F.col("text"), scorer.rules))
-
+    # What the sums need of a post is gathered once, then summed for each of its modifier words: few of its tokens have a valence or modify.
     used = F.transform(F.filter("items", lambda x: x["k"].isNotNull()), lambda x: x["w"])
+    contrasts = F.filter(F.transform("items", lambda x, i: F.when(x["k"] == "contrast", F.struct((i + 1).cast("long").alias("i"), x["w"].alias("w")))), lambda x: x.isNotNull())
+    parts = whole.select("text", valence_items(F.col("items")).alias("valences"), caps_differ(F.col("items")).alias("caps"), used.alias("used"), contrasts.alias("contrasts"))
+
+    def summed(valences: Column, contrasts: Column) -> Column:
+        return sum_valences(valences, F.col("caps"), F.coalesce(F.get(contrasts, F.lit(0))["i"], F.lit(0).cast("long")), scorer.rules)
+
+    def without(word: Column) -> Column:
+        idle = F.transform("valences", lambda x: x.withField("b1", F.when(x["b1"]["w"] != word, x["b1"])).withField("b2", F.when(x["b2"]["w"] != word, x["b2"]))
+                           .withField("b3", F.when(x["b3"]["w"] != word, x["b3"])))
+        return F.struct(word.alias("word"), F.size(F.filter("used", lambda w: w == word)).alias("occurrences"),
+                        summed(idle, F.filter("contrasts", lambda x: x["w"] != word)).alias("idle_sum"))
+
+    sums = parts.select("text", summed(F.col("valences"), F.col("contrasts")).alias("sum"), F.transform(F.array_distinct("used"), without).alias("idle_sums"))
     # explode_outer, as a condition on the words before it would split every text twice.
-    single = scored(whole, "items", "score").select("text", "items", "score", F.explode_outer(F.array_distinct(used)).alias("word")).where("word IS NOT NULL")
-    idle = F.transform("items", lambda x: F.when(x["w"] == F.col("word"), x.withField("k", F.lit(None).cast("string"))).otherwise(x))
-    single = scored(single.withColumn("idle", idle), "idle", "other")
-    occurrences = F.size(F.filter("items", lambda x: x["w"] == F.col("word")))
-    changes = single.select("word", occurrences.alias("occurrences"), F.abs(F.col("score") - F.col("other")).alias("change"))
+    single = sums.select("text", "sum", F.explode_outer("idle_sums").alias("m")).select("text", "sum", "m.*").where("word IS NOT NULL")
+    score, other = (finish_score(F.col(c), F.col("text"), scorer.rules) for c in ("sum", "idle_sum"))
+    changes = single.select("word", "occurrences", F.abs(score - other).alias("change"))
     usage = changes.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("posts"), F.count_if(F.col("change") > 0).alias("changed_posts"),
                                         F.avg(F.when(F.col("change") > 0, F.col("change"))).alias("mean_change"))
 
