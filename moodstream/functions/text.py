@@ -27,15 +27,24 @@ TRIM_WHITE_SPACE = f"^{_java_class(WHITE_SPACE)}+|{_java_class(WHITE_SPACE)}+$"
 _PY_WHITE_SPACE_RUN = re.compile("[" + re.escape(WHITE_SPACE) + "]+")
 
 
+def py_pieces(text: str) -> list[str]:
+    """What stands between white space; the first and last may be empty."""
+    # ``split`` takes the same characters for white space, and these four.
+    if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
+        return _PY_WHITE_SPACE_RUN.split(text)
+    return text.split()
+
+
+def py_token(piece: str) -> str | None:
+    """The token in a piece of text without white space, if there is one."""
+    stripped = piece.strip(ASCII_PUNCTUATION)
+    token = stripped if len(stripped) >= 2 else piece
+    return token if len(token) >= 2 else None
+
+
 def py_tokens(text: str) -> list[str]:
     """Python twin of the JVM tokenizer (used by the row-wise streaming scorer)."""
-    out = []
-    for raw in _PY_WHITE_SPACE_RUN.split(text):
-        stripped = raw.strip(ASCII_PUNCTUATION)
-        token = stripped if len(stripped) >= 2 else raw
-        if len(token) >= 2:
-            out.append(token)
-    return out
+    return [token for token in map(py_token, py_pieces(text)) if token is not None]
 
 
 def py_trim(value: str) -> str:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.text import ASCII_PUNCTUATION, WHITE_SPACE, py_tokens
+from moodstream.functions.text import ASCII_PUNCTUATION, WHITE_SPACE, py_pieces, py_token
 from moodstream.operators.lexicon import MAX_MAP_ENTRIES, HashedLookup, load_lexicon, load_modifiers
 
 
@@ -179,6 +179,7 @@ class Scorer:
         self.engine = engine
         self.rules = rules
         self._built: dict[str, tuple] = {}
+        self._raw_sum = None
         self.lexicon = load_lexicon(lexicon_raw)
         self.modifiers = load_modifiers(modifiers_raw)
         self.modifier_lookup = HashedLookup(self.modifiers, "word", F.col("kind"), "string")
@@ -282,32 +283,62 @@ class Scorer:
         The lexicon travels as a broadcast variable and is read once per task.
         A text that cannot be scored gives 0.0 instead of failing the batch.
         """
-        from pyspark.sql import SparkSession
-
         from moodstream.session import ship_with_udfs
-        spark = SparkSession.getActiveSession()
         if self.lexicon_dict is None:
             raise ValueError("lexicon too large to broadcast")
+        if self._raw_sum is not None:  # one broadcast serves all micro-batches
+            return self._raw_sum
         ship_with_udfs("moodstream.functions.text", "moodstream.operators.scoring")
-        shared = spark.sparkContext.broadcast((self.lexicon_dict, self.modifier_dict, asdict(self.rules)))
+        shared = self.lexicon.sparkSession.sparkContext.broadcast((self.lexicon_dict, self.modifier_dict, asdict(self.rules)))
 
         @F.pandas_udf("double")
         def raw_sum(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             lexicon, modifiers, rule_values = shared.value
-            rules = ValenceRules(**rule_values)
+            words, rules = WordItems(lexicon, modifiers), ValenceRules(**rule_values)
             for texts in batches:
-                yield texts.map(lambda t: _safe_sum(t, lexicon, modifiers, rules))
+                yield pd.Series([_safe_sum(t, words, rules) for t in texts], dtype="float64")
+        self._raw_sum = raw_sum
         return raw_sum
 
     def udf_column(self, text: Column) -> Column:
         return finish_score(self.raw_sum_udf()(text), text, self.rules)
 
 
-def _safe_sum(text, lexicon: dict, modifiers: dict, rules: ValenceRules) -> float:
+# Items kept by one task, about 40 MB.
+MAX_KNOWN_PIECES = 200_000
+
+
+class WordItems(dict):
+    """Modifier kind, base valence and upper case of each piece of text between white space, worked out once.
+
+    Pieces that are no tokens have None.
+    """
+
+    def __init__(self, lexicon: dict, modifiers: dict):
+        super().__init__()
+        self.lexicon, self.modifiers = lexicon, modifiers
+
+    def __missing__(self, piece: str) -> tuple | None:
+        if len(self) >= MAX_KNOWN_PIECES:
+            self.clear()
+        token = py_token(piece)
+        self[piece] = item = None if token is None else self._item(token)
+        return item
+
+    def _item(self, token: str) -> tuple:
+        low = token.lower()
+        kind = self.modifiers.get(low)
+        if kind is None and low.endswith("n't"):
+            kind = "negator"
+        valence = 0.0 if kind is not None else float(self.lexicon.get(low, 0.0))
+        return kind, valence, token.upper() == token and low != token
+
+
+def _safe_sum(text, words: WordItems, rules: ValenceRules) -> float:
     try:
         if text is None or (isinstance(text, float) and math.isnan(text)):
             return 0.0
-        return py_raw_sum(str(text), lexicon, modifiers, rules)
+        return _sum_text(str(text), words, rules)
     except Exception:
         return 0.0
 
@@ -318,30 +349,32 @@ def _sign(v: float) -> float:
 
 def py_raw_sum(text: str, lexicon: dict, modifiers: dict, rules: ValenceRules = DEFAULT_RULES) -> float:
     """Python twin of :func:`sum_items` over the tokens of one text."""
-    toks = py_tokens(text)
-    kinds, vals, upper = [], [], []
-    for tok in toks:
-        low = tok.lower()
-        kind = modifiers.get(low)
-        if kind is None and low.endswith("n't"):
-            kind = "negator"
-        kinds.append(kind)
-        vals.append(0.0 if kind is not None else float(lexicon.get(low, 0.0)))
-        upper.append(tok.upper() == tok and low != tok)
-    n_up = sum(upper)
-    caps_differ = 0 < n_up < len(toks)
-    contrast_at = kinds.index("contrast") + 1 if "contrast" in kinds else 0
+    return _sum_text(text, WordItems(lexicon, modifiers), rules)
+
+
+def _sum_text(text: str, words: WordItems, rules: ValenceRules) -> float:
+    items = [x for x in map(words.__getitem__, py_pieces(text)) if x]
+    valued = [(i, x) for i, x in enumerate(items) if x[1]]
+    if not valued:
+        return 0.0
+    kinds = [x[0] for x in items]
+    modified = any(kinds)
+    contrast_at = kinds.index("contrast") if modified and "contrast" in kinds else None
+    caps_differ = any([x[2] for _, x in valued]) and not all([x[2] for x in items])
     total = 0.0
-    for i, v in enumerate(vals):
-        caps = rules.caps_boost if (caps_differ and upper[i]) else 0.0
-        v = v + _sign(v) * caps
-        for d, scale in enumerate(rules.distance_scales):
-            kind = kinds[i - d - 1] if i - d - 1 >= 0 else None
-            mult = rules.negation if kind == "negator" else 1.0
-            add = rules.degree_step * scale if kind == "up" else (-rules.degree_step * scale if kind == "down" else 0.0)
-            v = v * mult + _sign(v) * add
-        pos = i + 1
-        weight = (1.0 if contrast_at == 0 else rules.before_contrast if pos < contrast_at
-                  else rules.after_contrast if pos > contrast_at else 1.0)
-        total = total + v * weight
+    for i, (_, v, upper) in valued:
+        if caps_differ and upper:
+            v += _sign(v) * rules.caps_boost
+        if modified:
+            for d, scale in enumerate(rules.distance_scales[:i], 1):
+                kind = kinds[i - d]
+                if kind == "negator":
+                    v *= rules.negation
+                elif kind == "up":
+                    v += _sign(v) * rules.degree_step * scale
+                elif kind == "down":
+                    v -= _sign(v) * rules.degree_step * scale
+        if contrast_at is not None:  # the contrast word itself has no valence
+            v *= rules.before_contrast if i < contrast_at else rules.after_contrast
+        total += v
     return total

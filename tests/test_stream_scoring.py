@@ -1,8 +1,10 @@
+from moodstream.operators import scoring
 from moodstream.operators.scoring import Scorer
 from moodstream.session import fresh_dir, fresh_name
 from moodstream.sinks.results import create_results_table, read_results
 from moodstream.sources.tables import Tables
-from moodstream.streaming.pipeline import run_pipeline
+from moodstream.streaming.pipeline import run_pipeline, score_stream
+from moodstream.streaming.warehouse import WarehouseLoader, start_warehouse_load
 
 
 def test_stream_scores_alike_when_the_lexicon_is_joined(spark, data_root):
@@ -18,3 +20,14 @@ def test_stream_scores_alike_when_the_lexicon_is_joined(spark, data_root):
         run_pipeline(records, scorer, table, fresh_dir(spark, "ckpt"), available_now=True).awaitTermination()
         found.append(sorted(map(str, read_results(spark, table).drop("processed_at").collect())))
     assert found[0] == found[1] and len(found[0]) == tables.raw_messages().count()
+
+
+def test_word_items_are_worked_out_once(monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_KNOWN_PIECES", 3)
+    calls, token = [], scoring.py_token
+    monkeypatch.setattr(scoring, "py_token", lambda piece: calls.append(piece) or token(piece))
+    words = scoring.WordItems({"good": 2.0, "a\x1cb": 1.0}, {"not": "negator"})
+    assert [words[x] for x in ("Good!", "Good!", "a", "a", "NOT", "NOT")] == [(None, 2.0, False)] * 2 + [None] * 2 + [("negator", 0.0, True)] * 2
+    assert calls == ["Good!", "a", "NOT"]
+    assert words["a\x1cb"][1] == 1.0 and len(words) == 1  # full, so it starts again
+    assert scoring.py_raw_sum("good a\x1cb", words.lexicon, words.modifiers) == 3.0
