@@ -29,14 +29,19 @@ from moodstream.streaming.redelivery import SeenMessages
 DEFAULT_TRIGGER = "15 seconds"
 
 
-def score_stream(records: DataFrame, scorer: Scorer, value: str = "value", row_wise: bool = False) -> DataFrame:
-    """Parse, time and score a stream (or table) of message records.
+def score_stream(records: DataFrame, scorer: Scorer, value: str = "value", row_wise: bool = True) -> DataFrame:
+    """Parse, time and score a stream (or table) of message records; see :func:`score_rows`."""
+    return score_rows(posts_from_records(records, value), scorer, row_wise)
+
+
+def score_rows(posts: DataFrame, scorer: Scorer, row_wise: bool = True) -> DataFrame:
+    """Score parsed posts of a stream or a micro-batch.
 
     ``row_wise`` scores with the vectorised Python UDF (lexicon loaded once
-    per task) instead of the JVM expression; results are identical.
+    per task), which takes less time than the JVM expression; results are
+    identical. A lexicon too large for either is joined, which takes a table.
     """
-    posts = posts_from_records(records, value)
-    if row_wise:
+    if row_wise and scorer.lexicon_in_plan:
         return posts.withColumn("sentiment_score", scorer.udf_column(F.col("text")))
     return scorer.score(posts)
 
@@ -127,7 +132,7 @@ def resume_pipeline(records: DataFrame, scorer: Scorer, table: str, checkpoint:
 
 
 def scored_stream(records: DataFrame, scorer: Scorer, work: str, available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
-                  row_wise: bool = False) -> DataFrame:
+                  row_wise: bool = True) -> DataFrame:
     """A stream of scored posts for further stream steps, with a lexicon of any size.
 
     A lexicon that fits the plan is applied on the stream itself. A larger one has to be joined, which

@@ -22,6 +22,12 @@ def test_stream_scores_alike_when_the_lexicon_is_joined(spark, data_root):
     assert found[0] == found[1] and len(found[0]) == tables.raw_messages().count()
 
 
+def test_streams_score_in_python_batches(spark, data_root, capsys):
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    score_stream(tables.raw_messages(), Scorer(tables.lexicon(), tables.modifiers())).explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+
 def test_word_items_are_worked_out_once(monkeypatch):
     monkeypatch.setattr(scoring, "MAX_KNOWN_PIECES", 3)
     calls, token = [], scoring.py_token
