@@ -29,7 +29,7 @@ from moodstream.sinks.published import create_published
 from moodstream.sinks.results import clustered, write_results
 from moodstream.sources.broker import read_archive_stream, read_kafka
 from moodstream.sources.tables import Tables
-from moodstream.streaming.pipeline import DEFAULT_TRIGGER, batch_tag, stream_tag
+from moodstream.streaming.pipeline import DEFAULT_TRIGGER, batch_tag, score_rows, stream_tag
 
 WAREHOUSE_COLUMNS = [c for c in RESULT_COLUMNS if c != "event_date"]
 REQUIRED = [c for c in RESULT_COLUMNS if c != "platform"]
@@ -38,7 +38,7 @@ WAREHOUSE_DDL = ("id STRING NOT NULL, user STRING NOT NULL, text STRING NOT NULL
 
 
 class WarehouseLoader:
-    """``foreachBatch`` function: score a micro-batch, stage it, load it, record it."""
+    """``foreachBatch`` function: score a micro-batch of parsed posts, stage it, load it, record it."""
 
     def __init__(self, scorer: Scorer, table: str, staging: str, stream: str, connector: str | None = None, options: dict[str, str] | None = None):
         self.scorer, self.table, self.staging, self.stream = scorer, table, staging.rstrip("/"), stream
@@ -60,10 +60,9 @@ class WarehouseLoader:
             remove_path(spark, self.record)
         self.record = record
 
-    def complete_posts(self, batch: DataFrame) -> DataFrame:
+    def complete_posts(self, posts: DataFrame) -> DataFrame:
         """Scored posts that have all required columns; other records have no place in the warehouse."""
-        scored = self.scorer.score(posts_from_records(batch))
-        rows = as_results(scored, run_timestamp())
+        rows = as_results(score_rows(posts, self.scorer), run_timestamp())
         return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in REQUIRED))
 
     def load(self, rows: DataFrame, tag: str) -> None:
@@ -82,7 +81,8 @@ def start_warehouse_load(records: DataFrame, scorer: Scorer, table: str, staging
     if connector is None:
         create_published(records.sparkSession, table, WAREHOUSE_DDL, ["event_date"])
     loader = WarehouseLoader(scorer, table, staging, stream_tag("warehouse", checkpoint), connector, options)
-    writer = records.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
+    # Parsed on the stream: the check for complete posts would otherwise parse each payload again.
+    writer = posts_from_records(records).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
 
 

@@ -28,6 +28,17 @@ def test_streams_score_in_python_batches(spark, data_root, capsys):
     assert "ArrowEvalPython" in capsys.readouterr().out
 
 
+def test_warehouse_parses_each_payload_once(spark, data_root, monkeypatch):
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    source, columns = fresh_dir(spark, "records"), []
+    tables.raw_messages().write.parquet(source)
+    monkeypatch.setattr(WarehouseLoader, "__call__", lambda self, batch, batch_id: columns.append(batch.columns))
+    records = spark.readStream.schema(tables.raw_messages().schema).parquet(source)
+    start_warehouse_load(records, Scorer(tables.lexicon(), tables.modifiers()), fresh_name("warehouse"), fresh_dir(spark, "staging"),
+                         fresh_dir(spark, "ckpt"), available_now=True).awaitTermination()
+    assert columns and all({"id", "user", "text", "event_time"} <= set(x) for x in columns)
+
+
 def test_word_items_are_worked_out_once(monkeypatch):
     monkeypatch.setattr(scoring, "MAX_KNOWN_PIECES", 3)
     calls, token = [], scoring.py_token
