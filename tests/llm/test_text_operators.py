@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from moodstream.llm import (components, decontamination, encoding, language_model, line_dedup, near_duplicates, packing, page_text,
+from moodstream.llm import (components, decontamination, encoding, hashing, language_model, line_dedup, near_duplicates, packing, page_text,
                             quality_rules, repeated_passages, token_counts, toxicity)
 
 BLANKS = " \t\n\x0b\f\r"
@@ -256,6 +257,19 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
         assert math.isclose(got[k], inside.sum() + model.steps[[cls[-1], *cls[:-1]], cls].sum(), rel_tol=1e-9)
 
 
+def test_many_texts_are_read_in_bounded_blocks(monkeypatch):
+    monkeypatch.setattr(hashing, "BLOCK", 50)
+    rows = ["The END of it", "", " \n", "x" * 200, "é ß\x0bÄ"] * 20  # invented texts
+    found = list(hashing.blocks([pd.DataFrame({"text": rows}), pd.DataFrame({"text": []})]))
+    assert [x for block in found for x in block["text"]] == rows
+    assert all(sum(map(len, block["text"][1:])) < 50 for block in found)
+    ids, sizes = language_model.read_ids(rows)
+    words = [[*x.encode().lower().split(), language_model.END] for x in rows]
+    assert sizes.tolist() == [len(x) for x in words]
+    assert ids.tolist() == language_model.word_ids([w for x in words for w in x]).tolist()
+    assert len(set(ids.tolist())) == len({w for x in words for w in x})
+
+
 def test_leaks(spark, docs):
     item = " ".join(f"q{k}" for k in range(20))
     edited = item.replace("q3 ", "").replace("q9", "changed")
