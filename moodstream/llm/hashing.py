@@ -43,11 +43,12 @@ class Hashes:
         return mix((self.sums[width:] - self.sums[:n]) * Hashes.inverses[:n])
 
 
-def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in order, in frames of one text and fewer than ``BLOCK`` characters of further ones."""
+def blocks(batches: Iterator[pd.DataFrame], most: int | None = None) -> Iterator[pd.DataFrame]:
+    """The same rows in order, in frames of one text and fewer than ``most`` characters (``BLOCK``) of further ones."""
+    most = most or BLOCK
     for batch in batches:
         size = np.cumsum([len(x) for x in batch["text"]])
-        edges = [0, *(np.flatnonzero(np.diff(size // BLOCK)) + 1), len(batch)]
+        edges = [0, *(np.flatnonzero(np.diff(size // most)) + 1), len(batch)]
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.iloc[start:end]

@@ -16,7 +16,6 @@ Repeats inside one document are found in that document alone.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,43 +23,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.llm.hashing import Hashes, blocks, mix
 from moodstream.llm.inputs import read_table, same, texts, written
 
 GRAM = 32
 PIECE = 8
-BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 31  # longest text that a row can hold
+BLOCK = 250_000  # characters searched together, so that their numbers stay in a core's cache
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
+class Texts:
+    """The texts of a block as one string of bytes; places count from the start of the block."""
 
+    def __init__(self, block: pd.DataFrame):
+        parts = [x.encode() for x in block["text"]]
+        self.data = b"".join(parts)
+        self.sizes = np.array([len(x) for x in parts], np.int64)
+        self.past = np.cumsum(self.sizes)
+        self.start = self.past - self.sizes
+        self.hashes = Hashes(self.data)
 
-class Hashes:
-    """Hashes of any substring of a text, each in constant time."""
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """Which text each place is in."""
+        return np.searchsorted(self.past, places, side="right")
 
-    byte_codes = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
-    powers = inverses = np.ones(1, np.uint64)
-
-    def __init__(self, data: bytes):
-        n = len(data) + 1
-        if len(Hashes.powers) < n:
-            steps = np.full(2 * n, BASE, np.uint64)
-            steps[0] = 1
-            Hashes.powers = np.multiply.accumulate(steps)
-            steps[1:] = pow(BASE, -1, 1 << 64)
-            Hashes.inverses = np.multiply.accumulate(steps)
-        codes = Hashes.byte_codes[np.frombuffer(data, np.uint8)]
-        self.sums = np.zeros(n, np.uint64)
-        np.cumsum(codes * Hashes.powers[:n - 1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[end] - self.sums[start]) * Hashes.inverses[start])
-
-    def all_of(self, width: int) -> np.ndarray:
-        n = len(self.sums) - width
-        return _mix((self.sums[width:] - self.sums[:n]) * Hashes.inverses[:n])
+    def placed(self, lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First string, its distance to the anchor and number of strings, for a list of places in each text."""
+        lists = [() if x is None else x for x in lists]
+        places = np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64)
+        return (places >> 32) + np.repeat(self.start, [len(x) for x in lists]), (places >> 16) & 0xFFFF, places & 0xFFFF
 
 
 def _place(first: np.ndarray, lead: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -68,14 +59,11 @@ def _place(first: np.ndarray, lead: np.ndarray, count: np.ndarray) -> np.ndarray
     return (first << 32) | (lead << 16) | count
 
 
-def _placed(places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places = np.asarray(places, np.int64)
-    return places >> 32, (places >> 16) & 0xFFFF, places & 0xFFFF
-
-
-def _stretches(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, stretch hash and place of the strings of each anchor."""
-    grams = hashes.all_of(GRAM)
+def _stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each anchor, and first and number of its strings."""
+    if len(texts.data) < length:
+        return (np.zeros(0, np.int64),) * 3
+    grams = texts.hashes.all_of(GRAM)
     place = np.uint64((1 << PLACE_BITS) - 1)
     least = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
     span, width = length - GRAM + 1, 1
@@ -84,21 +72,20 @@ def _stretches(hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.
         width *= 2
     if width < span:
         least = np.minimum(least[:width - span], least[span - width:])
-    anchors = (least & place).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    count = np.diff(np.append(first, len(anchors)))
-    at = anchors[first]
-    stretch = _mix(hashes.of(first, first + count + length - 1) + (at - first).astype(np.uint64))
-    return grams[at], stretch, _place(first, at - first, count)
+    starts = np.arange(len(least))
+    starts = starts[starts + length <= np.repeat(texts.past, texts.sizes)[:len(least)]]  # no string reaches into the next text
+    anchors = (least[starts] & place).astype(np.int64)
+    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    return anchors[first], starts[first], np.diff(first, append=len(anchors))
 
 
-def _pieces(hashes: Hashes, length: int, places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(hashes: Hashes, length: int, first: np.ndarray, lead: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretches cut into pieces of ``PIECE`` strings at fixed distances from the anchor.
 
     The first hash covers the bytes that all strings of a whole piece share, so
-    pieces without it in common have no string in common; the second covers the piece.
+    pieces without it in common have no string in common; the second covers the
+    piece. Then come its first string, the distance to the anchor and the number of strings.
     """
-    first, lead, count = _placed(places)
     low, high = (lead - count + 1) // PIECE, lead // PIECE
     each = high - low + 1
     of = np.repeat(np.arange(len(first)), each)
@@ -107,17 +94,23 @@ def _pieces(hashes: Hashes, length: int, places) -> tuple[np.ndarray, np.ndarray
     whole_end = at - PIECE * step  # the last string of the whole piece
     start = np.maximum(first[of], whole_end - PIECE + 1)
     last = np.minimum((first + count - 1)[of], whole_end)
-    core = _mix(hashes.of(whole_end, whole_end - PIECE + 1 + length) + step.astype(np.uint64))
-    piece = _mix(hashes.of(start, last + length) + (at - start).astype(np.uint64))
-    return core, piece, _place(start, at - start, last - start + 1)
+    core = mix(hashes.of(whole_end, whole_end - PIECE + 1 + length) + step.astype(np.uint64))
+    piece = mix(hashes.of(start, last + length) + (at - start).astype(np.uint64))
+    return core, piece, start, at - start, last - start + 1
+
+
+def _each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Every string of the stretches."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def _repeats_inside(hashes: Hashes, length: int, grams: np.ndarray) -> np.ndarray:
-    """Starts of strings that also start earlier in the same text."""
-    if len(np.unique(grams)) == len(grams):
-        return np.zeros(0, np.int64)
-    strings = hashes.all_of(length)
-    return np.setdiff1d(np.arange(len(strings)), np.unique(strings, return_index=True)[1], assume_unique=True)
+def _repeats_inside(texts: Texts, length: int) -> np.ndarray:
+    """Starts of strings that also start earlier in the same text; only strings whose anchors recur there can."""
+    anchors, first, count = _stretches(texts, length)
+    found = pd.DataFrame({"text": texts.of(first), "gram": texts.hashes.of(anchors, anchors + GRAM)})
+    again = found.duplicated(keep=False).to_numpy()
+    starts = _each(first[again], count[again])
+    return starts[pd.DataFrame({"text": texts.of(starts), "string": texts.hashes.of(starts, starts + length)}).duplicated().to_numpy()]
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
@@ -148,29 +141,32 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"bucket long, cell long, doc_id {id_type}, place long"
 
-    def table(doc_id, bucket: np.ndarray, cell: np.ndarray, place: np.ndarray) -> pd.DataFrame:
-        rows = pd.DataFrame({"bucket": bucket.view(np.int64), "cell": cell.view(np.int64), "doc_id": doc_id, "place": place})
-        return rows.drop_duplicates(["bucket", "cell"])
+    def table(block: pd.DataFrame, found: Texts, bucket: np.ndarray, cell: np.ndarray, first: np.ndarray, lead: np.ndarray, count: np.ndarray) -> pd.DataFrame:
+        of = found.of(first)
+        rows = pd.DataFrame({"bucket": bucket.view(np.int64), "cell": cell.view(np.int64), "of": of})
+        new = ~rows.duplicated().to_numpy()
+        place = _place(first - found.start[of], lead, count)
+        return rows[["bucket", "cell"]].assign(doc_id=block["doc_id"].to_numpy()[of], place=place)[new]
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = text.encode()
-                if len(data) >= length:
-                    yield table(doc_id, *_stretches(Hashes(data), length))
+        for block in blocks(batches, BLOCK):
+            found = Texts(block)
+            at, first, count = _stretches(found, length)
+            stretch = mix(found.hashes.of(first, first + count + length - 1) + (at - first).astype(np.uint64))
+            yield table(block, found, found.hashes.of(at, at + GRAM), stretch, first, at - first, count)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                yield table(doc_id, *_pieces(Hashes(text.encode()), length, places))
+        for block in blocks(batches, BLOCK):
+            found = Texts(block)
+            yield table(block, found, *_pieces(found.hashes, length, *found.placed(block["places"])))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                first, _, count = _placed(places)
-                starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                string = Hashes(text.encode()).of(starts, starts + length)
-                yield table(doc_id, string, string, _place(starts, 0 * starts, 0 * starts + 1))
+        for block in blocks(batches, BLOCK):
+            found = Texts(block)
+            first, _, count = found.placed(block["places"])
+            starts = _each(first, count)
+            string = found.hashes.of(starts, starts + length)
+            yield table(block, found, string, string, starts, 0 * starts, 0 * starts + 1)
 
     def with_places(places: DataFrame) -> DataFrame:
         # In text order: of a string's places in one document the first must be kept, the others repeat it.
@@ -185,24 +181,23 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
              .agg(F.collect_list("place").alias("marks")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, marked in zip(batch["text"], batch["marks"]):
-                data = text.encode()
-                edges = np.zeros(len(data) + 1, np.int64)
-                if len(data) >= length:
-                    hashes = Hashes(data)
-                    again = _repeats_inside(hashes, length, _stretches(hashes, length)[0])
-                    np.add.at(edges, again, 1)
-                    np.add.at(edges, again + length, -1)
-                if marked is not None:
-                    first, _, count = _placed(marked)
-                    np.add.at(edges, first, 1)
-                    np.add.at(edges, first + count + length - 1, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            yield pd.concat([batch[["doc_id"]], pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"], index=batch.index)], axis=1)
+        for block in blocks(batches, BLOCK):
+            found = Texts(block)
+            edges = np.zeros(len(found.data) + 1, np.int64)
+            again = _repeats_inside(found, length)
+            first, _, count = found.placed(block["marks"])
+            np.add.at(edges, np.concatenate([again, first]), 1)
+            np.add.at(edges, np.concatenate([again + length, first + count + length - 1]), -1)
+            gone = np.cumsum(edges[:-1]) > 0
+            begins = gone & ~np.concatenate([[False], gone[:-1]])[:len(gone)]
+            begins[found.start[found.sizes > 0]] = gone[found.start[found.sizes > 0]]
+            removed, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, begins))
+            kept = np.frombuffer(found.data, np.uint8)[~gone].tobytes()
+            n_removed = removed[found.past] - removed[found.start]
+            start = found.start - removed[found.start]
+            yield pd.DataFrame({"doc_id": block["doc_id"].values, "n_bytes": found.sizes, "n_removed": n_removed,
+                                "n_spans": spans[found.past] - spans[found.start],
+                                "kept": [kept[a:b] for a, b in zip(start, start + found.sizes - n_removed)]})
 
     return (docs.join(marks, same(docs.doc_id, marks.in_doc), "left").select("doc_id", "text", "marks")
             .mapInPandas(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"))

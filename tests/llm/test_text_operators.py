@@ -197,6 +197,15 @@ def test_repeated_passages(spark, docs):
     assert got == expected and sum(x[1] for x in expected.values()) > 2000
 
 
+def test_neighbouring_texts_share_no_passage(spark):
+    # Invented texts read in one block: a passage never runs from one text into the next.
+    a, b = ("".join(np.random.default_rng(k).choice(list("abcdefgh "), 90)) for k in (1, 2))
+    rows = [(1, a + b), (2, a), (3, b), (4, a), (5, b + a + b), (6, "é" + a + b), (7, ""), (8, a + b + a + b)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    expected = {1: (0, 0), 2: (0, 0), 3: (0, 0), 4: (0, 0), 5: (180, 1), 6: (180, 1), 7: (0, 0), 8: (360, 1)}
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_passages.remove_repeats(table).collect()} == expected
+
+
 def test_packing_round_trip(docs, tokenizer):
     pieces = packing.pack(packing.cut_pieces(docs, tokenizer, size=64), size=64).toPandas()
     ids = {i: encode(tokenizer, t) + [2] for i, t in rows_of(docs) if i is not None}
