@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 # A word with the space before it, white space up to the last of a run, that last one.
 PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 DISPUTED_SPACE = re.compile("[\x1c-\x1f\x85᠎​]")
+MARKS = ".,;:!?"
 MAX_PARTS = 500_000  # in each of two dictionaries, together about 200 MB
 BLOCK = 2_000_000  # characters encoded together; their parts take about 30 MB
 
@@ -102,11 +103,16 @@ class Encoder:
         """Encode new parts. A part stands for itself after ``\\r`` or with ``\\n``, else for a space and a word."""
         if len(self.known) > MAX_PARTS:  # parts that still occur come back from the older dictionary
             self.older, self.known = self.known, {}
+        # Marks after a letter never join it, so the word is encoded or found without them.
+        bare = {x: y for x in parts if (y := x.rstrip(MARKS)) != x and "A" <= y[-1:] <= "\u024f" and y[-1].isalpha() and x not in self.older}
+        marks = {x: "\r" + x[len(y):] for x, y in bare.items()}
+        parts = {x for x in {*parts, *bare.values(), *marks.values()} if x not in bare and x not in self.known}
         again = {x: self.older[x] for x in parts if x in self.older}
         self.known.update(again)
         order = [x for x in parts if x not in again]
         plain = [x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in order]
         self.known.update(zip(order, self._encode(plain)))
+        self.known.update({x: self.known[y] + self.known[marks[x]] for x, y in bare.items()})
 
     def ids(self, text: str) -> bytes:
         return next(self.ids_of([text]))

@@ -52,6 +52,15 @@ def test_encoder_with_full_dictionaries(tokenizer, monkeypatch):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encode(tokenizer, x) for x in texts]
 
 
+def test_marks_after_a_word_cost_no_second_encoding(tokenizer, monkeypatch):
+    encoder, seen = encoding.Encoder(encoding.read_definition(tokenizer)), []
+    parts = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: seen.extend(texts) or parts(texts))
+    text = "Some words, words. words! words\nNext. don't, don't... x7, 3.14. \u00e9t\u00e9; (a). a'd. ... :s 's; we'll?!"  # invented
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encode(tokenizer, text)
+    assert sum("words" in x for x in seen) == 1
+
+
 def test_token_counts_and_store(spark, docs, tokenizer, tmp_path):
     store = str(tmp_path / "store")
     first = token_counts.count_tokens(docs, tokenizer, store, limit=100).collect()
