@@ -1,11 +1,10 @@
 """Token ids of whole texts, with repeated words encoded once per worker.
 
 A byte-level BPE tokenizer that splits text by its built-in pattern never joins
-characters across the start of a word and the space before it. Such a text can
-be cut there and each part encoded alone. Words repeat, so most parts
-are found in a dictionary. Other tokenizers, and texts with special strings or
-control characters that count as white space in one library only, are encoded
-whole. The ids are the library's own either way.
+characters across some places, such as the start of a word and the space before
+it. Texts are cut there and each part is encoded alone. Words repeat, so most
+parts are found in a dictionary. Other tokenizers, and texts with special
+strings, are encoded whole. The ids are the library's own either way.
 """
 
 from __future__ import annotations
@@ -13,16 +12,23 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 
-# A word with the space before it, white space up to the last of a run, that last one.
-PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s")
-DISPUTED_SPACE = re.compile("[\x1c-\x1f\x85᠎​]")
-MARKS = ".,;:!?"
+import numpy as np
+import pyarrow as pa
+
 MAX_PARTS = 500_000  # in each of two dictionaries, together about 200 MB
-BLOCK = 2_000_000  # characters encoded together; their parts take about 30 MB
+KEPT_LENGTH = 64  # longer parts, as in scripts without spaces, seldom recur
+BLOCK = 8_000_000  # characters encoded together; their different parts are looked up once
+
+# Classes of UTF-8 bytes. Bytes outside them only make parts longer.
+_BYTES = np.arange(256)
+VISIBLE = (_BYTES > 32) & (_BYTES < 127)
+LETTER = np.isin(_BYTES | 32, np.arange(ord("a"), ord("z") + 1)) & VISIBLE
+OTHER_ASCII = (_BYTES < 128) & ~LETTER
+LETTER_LEADS = np.isin(_BYTES, [*range(0xC3, 0xC9), 0xD0, 0xD1])  # of Latin and Cyrillic letters, and of two signs that end in 0x97 and 0xB7
+NO_SPACE = VISIBLE | (_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3])  # begins no white space of any kind
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -66,17 +72,6 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _parts(self, text: str) -> list[str] | None:
-        """Parts that can be encoded alone, or None where only the whole text can."""
-        if not self.by_parts or any(x in text for x in self.special):
-            return None
-        flat = text.replace("\n", " ")
-        if " ".join(flat.split()) == flat:  # single spaces and line ends between words, nothing else
-            parts = text.replace("\n", " \n").split(" ")
-            parts[0] = "\r" + parts[0]
-            return parts
-        return None if DISPUTED_SPACE.search(text) else ["\r" + x for x in PARTS.findall(text)]
-
     def ids_of(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit numbers."""
         block, size = [], 0
@@ -89,33 +84,50 @@ class Encoder:
         yield from self._block(block)
 
     def _block(self, texts: list[str]) -> Iterator[bytes]:
-        """Encode the new parts of all ``texts`` in one call, which costs less than one for each text."""
-        split = [self._parts(x) if x else [] for x in texts]
-        found = [None if parts is None else list(map(self.known.get, parts)) for parts in split]
-        self._learn({x for parts, ids in zip(split, found) if ids and None in ids for x, y in zip(parts, ids) if y is None})
-        for text, parts, ids in zip(texts, split, found):
-            if ids is None:
-                yield self._encode([text])[0]
-            else:
-                yield b"".join([y or self.known[x] for x, y in zip(parts, ids)] if None in ids else ids)
-
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new parts. A part stands for itself after ``\\r`` or with ``\\n``, else for a space and a word."""
+        whole = [not self.by_parts or any(x in text for x in self.special) for text in texts]
+        by_parts = iter(self._by_parts([text for text, alone in zip(texts, whole) if not alone]))
+        for text, alone in zip(texts, whole):
+            yield self._encode([text])[0] if alone else next(by_parts)
+
+    def _by_parts(self, texts: list[str]) -> list[bytes]:
+        """Look up each different part of all ``texts`` once, and join the ids of each text's parts."""
+        encoded = [x.encode() for x in texts]
+        data, ends = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        bounds = part_bounds(np.frombuffer(data, np.uint8), ends)
+        parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._look_up(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        _, offsets, joined = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, ends)].tolist()
+        return [joined[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _look_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of different parts; only new ones are encoded."""
         if len(self.known) > MAX_PARTS:  # parts that still occur come back from the older dictionary
             self.older, self.known = self.known, {}
-        # Marks after a letter never join it, so the word is encoded or found without them.
-        bare = {x: y for x in parts if (y := x.rstrip(MARKS)) != x and "A" <= y[-1:] <= "\u024f" and y[-1].isalpha() and x not in self.older}
-        marks = {x: "\r" + x[len(y):] for x, y in bare.items()}
-        parts = {x for x in {*parts, *bare.values(), *marks.values()} if x not in bare and x not in self.known}
-        again = {x: self.older[x] for x in parts if x in self.older}
-        self.known.update(again)
-        order = [x for x in parts if x not in again]
-        plain = [x[1:] if x[0] == "\r" else x if x[0] == "\n" else " " + x for x in order]
-        self.known.update(zip(order, self._encode(plain)))
-        self.known.update({x: self.known[y] + self.known[marks[x]] for x, y in bare.items()})
+        found = [self.known.get(x) or self.older.get(x) for x in parts]
+        new = [x for x, y in zip(parts, found) if y is None]
+        encoded = dict(zip(new, self._encode(new)))
+        found = [y or encoded[x] for x, y in zip(parts, found)]
+        self.known.update((x, y) for x, y in zip(parts, found) if len(x) <= KEPT_LENGTH)
+        return found
 
     def ids(self, text: str) -> bytes:
         return next(self.ids_of([text]))
 
-    def count(self, text: str) -> int:
-        return len(self.ids(text)) // 4
+
+def part_bounds(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where parts that can be encoded alone begin in the UTF-8 bytes of several texts, and the end.
+
+    A part begins at each text, after a letter that no letter follows, at white
+    space after a visible character, and at the last white space before a word.
+    ``ends`` has 0 and the end of each text.
+    """
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    letter, word = LETTER[data], NO_SPACE[data]
+    letter[1:] |= LETTER_LEADS[data[:-1]] & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    word[ends[ends < len(data)]] = False  # the next text's first word does not follow this text's last space
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = letter[:-1] & OTHER_ASCII[data[1:]] | VISIBLE[data[:-1]] & blank[1:]
+    begins[:-2] |= blank[:-1] & word[1:]
+    begins[ends] = True
+    return np.flatnonzero(begins)

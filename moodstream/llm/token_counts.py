@@ -55,7 +55,7 @@ def _token_counter(spark: SparkSession, definition: str):
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_for(shared.value)
         for batch in batches:
-            yield pd.Series([encoder.count(x) for x in batch], dtype="int64")
+            yield pd.Series([len(x) // 4 for x in encoder.ids_of(batch)], dtype="int64")
 
     return count
 

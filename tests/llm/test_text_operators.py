@@ -61,6 +61,33 @@ def test_marks_after_a_word_cost_no_second_encoding(tokenizer, monkeypatch):
     assert sum("words" in x for x in seen) == 1
 
 
+def test_texts_encoded_together_equal_library(tokenizer):
+    random = np.random.default_rng(2)
+    signs = list("aB   \n\t\x1c\x85\xa0\xe9\xd7\xf7\u0436\u0301\u2009\u201c\u3000\u65e5.'s7#\U0001f389")
+    texts = ["".join(random.choice(signs, random.integers(0, 12))) for _ in range(20000)]  # made up
+    found = encoding.Encoder(encoding.read_definition(tokenizer)).ids_of(texts)
+    from tokenizers import Tokenizer
+    expected = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in expected]
+
+
+def test_signs_and_numbers_after_a_word_cost_no_second_encoding(tokenizer, monkeypatch):
+    encoder, seen = encoding.Encoder(encoding.read_definition(tokenizer)), []
+    parts = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: seen.extend(texts) or parts(texts))
+    text = "Some words### words%%%, words2 words' words-\nwords) words\u2014 words  words"  # made up
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encode(tokenizer, text)
+    assert sum(x == " words" for x in seen) == 1 and sum("words#" in x or "words%" in x or "words2" in x for x in seen) == 0
+
+
+def test_long_parts_are_not_kept(tokenizer):
+    encoder = encoding.Encoder(encoding.read_definition(tokenizer))
+    text = "\u3042" * 500 + "\n" + "\u3044" * 500 + " short " + "x" * 500  # made up
+    for _ in range(2):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == encode(tokenizer, text)
+    assert set(encoder.known) == {" short"}
+
+
 def test_token_counts_and_store(spark, docs, tokenizer, tmp_path):
     store = str(tmp_path / "store")
     first = token_counts.count_tokens(docs, tokenizer, store, limit=100).collect()
